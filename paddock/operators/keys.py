@@ -40,23 +40,27 @@ def keep_lowest(df: DataFrame, group: Sequence[str], order_column: str) -> DataF
     return df.alias("d").join(lowest.alias("l"), cond, "left_semi")
 
 
-def key_violations(df: DataFrame, key: Sequence[str]) -> tuple[int, int]:
-    """(rows with a NULL key column, distinct keys held by more than one row)."""
+def key_violations(df: DataFrame, key: Sequence[str]) -> tuple[int, int, int]:
+    """(rows with a NULL key column, distinct keys held by more than one row,
+    all rows), in one aggregation."""
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     row = per_key.agg(
         F.coalesce(F.sum(F.when(any_null(key), F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count_if(~any_null(key) & (F.col("n") > 1)).alias("repeated"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
     ).first()
-    return int(row["null_rows"]), int(row["repeated"])
+    return int(row["null_rows"]), int(row["repeated"]), int(row["rows"])
 
 
-def require_unique_keys(df: DataFrame, key: Sequence[str], what: str) -> None:
-    """Fail before anything is written when a key is NULL or repeats."""
-    null_rows, repeated = key_violations(df, key)
+def require_unique_keys(df: DataFrame, key: Sequence[str], what: str) -> int:
+    """Fail before anything is written when a key is NULL or repeats;
+    returns the row count."""
+    null_rows, repeated, rows = key_violations(df, key)
     if null_rows or repeated:
         raise BatchKeyError(
             f"{what}: {null_rows} row(s) with a NULL key and {repeated} repeated key(s) "
             f"on ({', '.join(key)}); nothing was written")
+    return rows
 
 
 def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:

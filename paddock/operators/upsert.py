@@ -56,9 +56,10 @@ def upsert_all(table: Table, source: DataFrame, *, key: Sequence[str] | None = N
     part = table.partition
     src = table.with_layout(source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not null_safe:
-            require_unique_keys(src, key, f"upsert into {table.spec.name}")
-        source_rows = src.count()
+        if null_safe:
+            source_rows = src.count()
+        else:
+            source_rows = require_unique_keys(src, key, f"upsert into {table.spec.name}")
         if not table.exists():
             if change_log is not None:
                 change_log(None)
@@ -112,8 +113,7 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     src = source.select(*[c for c in public if c not in ("created_date", "updated_date")])
     src = src.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        require_unique_keys(src, key, f"upsert into {table.spec.name}")
-        source_rows = src.count()
+        source_rows = require_unique_keys(src, key, f"upsert into {table.spec.name}")
         created = table.create_if_missing()
         if source_rows == 0:
             return UpsertStats(0, table.count(), 0, created)

@@ -59,16 +59,15 @@ def ingest_snapshot(lake: Lakehouse, spec: FeedSpec, delivered: DataFrame, data_
     """
     batch = keys.exact_dedupe(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        conflicts = (batch.groupBy(*spec.raw_key).agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > 1).limit(1).count())
-        if conflicts:
+        _, repeated, rows = keys.key_violations(batch, spec.raw_key)
+        if repeated:
             raise keys.BatchKeyError(
                 f"{spec.name} delivery {file_date}: different rows share an id "
                 f"({', '.join(spec.raw_key)}); the table was left unchanged")
-        rows = ingestion_stamp(lineage_columns(spec.project(batch), data_source, file_date))
-        table = lake.table(spec.table)
-        table.overwrite(rows.select(*spec.table.columns))
-        return LoadReport(file_date, spec.table.name, batch.count(), table.count())
+        out = ingestion_stamp(lineage_columns(spec.project(batch), data_source, file_date))
+        lake.table(spec.table).overwrite(out.select(*spec.table.columns))
+        # replaced whole: the table now holds exactly the batch
+        return LoadReport(file_date, spec.table.name, rows, rows)
     finally:
         batch.unpersist()
 

@@ -26,33 +26,29 @@ from paddock.plans import control
 from paddock.plans.ingest import processed
 from paddock.functions.columns import position_score
 
-# Dimension lists that stay short (about 150 circuits, 200 teams) are
-# broadcast to the join after their row count is checked against this bound.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 class RefreshError(RuntimeError):
     """A presentation step failed; later steps did not run."""
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``;
-    otherwise leave the join strategy to the planner (sort-merge or AQE)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                   drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Results joined to race, circuit, driver and team; a row missing any
     match is dropped (inner joins). Returns race_results columns without the
-    refresh stamp."""
+    refresh stamp.
+
+    No join is forced to broadcast: the planner broadcasts a dimension only
+    when its measured size is under the broadcast threshold (adaptive
+    execution re-checks with runtime sizes), and sort-merges otherwise.
+    """
     r = races.select("race_id", "race_year", "race_name", F.col("date").alias("race_date"),
                      "circuit_id")
-    c = small_side(circuits.select("circuit_id", F.col("location").alias("circuit_location")))
+    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
     d = drivers.select("driver_id", F.col("name").alias("driver_name"),
                        F.col("number").alias("driver_number"),
                        F.col("nationality").alias("driver_nationality"))
-    t = small_side(constructors.select("constructor_id", F.col("name").alias("team")))
+    t = constructors.select("constructor_id", F.col("name").alias("team"))
     joined = (results.join(r, "race_id").join(c, "circuit_id").join(d, "driver_id")
               .join(t, "constructor_id"))
     return joined.select(
@@ -102,7 +98,7 @@ def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
     """Top-ten finishes scored ``11 - position``, with team, driver and season."""
     top = results.where(F.col("position").between(1, 10))
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
-    t = small_side(constructors.select("constructor_id", F.col("name").alias("team_name")))
+    t = constructors.select("constructor_id", F.col("name").alias("team_name"))
     r = races.select("race_id", "race_year")
     joined = top.join(d, "driver_id").join(t, "constructor_id").join(r, "race_id")
     return joined.select(

@@ -181,9 +181,13 @@ def driver_age_at_first_win(race_results: DataFrame, drivers: DataFrame) -> Data
              .agg(F.min(F.struct("race_date", "race_id")).alias("w")))
     joined = first.join(drivers.select("driver_id", "birth_date"), "driver_id", "left")
     w, b = F.col("w.race_date"), F.col("birth_date")
-    before_birthday = (F.month(w) < F.month(b)) | (
-        (F.month(w) == F.month(b)) & (F.dayofmonth(w) < F.dayofmonth(b)))
-    age = F.year(w) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
+    # whole years completed, truncated toward zero (a date before the birth
+    # date gives minus the whole years between them)
+    w_day = F.month(w) * 100 + F.dayofmonth(w)
+    b_day = F.month(b) * 100 + F.dayofmonth(b)
+    age = (F.year(w) - F.year(b)
+           - F.when((w >= b) & (w_day < b_day), 1).otherwise(0)
+           + F.when((w < b) & (w_day > b_day), 1).otherwise(0))
     return joined.select("driver_id", w.alias("first_win_date"),
                          F.col("w.race_id").alias("first_win_race"), "birth_date",
                          age.cast("int").alias("age_years"))

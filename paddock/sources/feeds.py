@@ -90,3 +90,22 @@ def read_landing(spark: SparkSession, spec: FeedSpec, folder: str) -> DataFrame:
     if spec.file_format == "json_folder":
         return files.json_folder_scan(spark, path, schema)
     raise ValueError(f"unknown landing format {spec.file_format}")
+
+
+class FrameFeeds:
+    """Feeds given as DataFrames (delivered columns plus ``file_date``), for
+    callers that assemble deliveries in code."""
+
+    def __init__(self, frames: dict[str, DataFrame]):
+        self.frames = frames
+
+    def feed(self, feed: str) -> DataFrame:
+        return self.frames[feed]
+
+    def delivery(self, feed: str, file_date: str) -> DataFrame:
+        return self.feed(feed).where(F.col("file_date") == F.lit(file_date)).drop("file_date")
+
+    def deliveries(self) -> list[str]:
+        dates = reduce(DataFrame.unionByName,
+                       [self.feed(f).select("file_date") for f in FEED_ORDER]).distinct()
+        return sorted(r[0] for r in dates.collect() if r[0] is not None)

@@ -9,6 +9,7 @@ time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -107,10 +108,15 @@ def load_delivery(lake: Lakehouse, source, file_date: str,
     fails, the job fails naming each failed feed and its cause.
     """
     lake.create_layers()
+    # the eight tables are independent: their loads are submitted as
+    # concurrent Spark jobs, sharing the cluster instead of queueing
+    with ThreadPoolExecutor(max_workers=len(FEED_ORDER)) as pool:
+        futures = {feed: pool.submit(ingest_feed, lake, source, feed, file_date, data_source)
+                   for feed in FEED_ORDER}
     reports, failures = [], []
-    for feed in FEED_ORDER:
+    for feed, future in futures.items():
         try:
-            reports.append(ingest_feed(lake, source, feed, file_date, data_source))
+            reports.append(future.result())
         except Exception as exc:  # collected and re-raised below
             failures.append(f"{feed}: {exc}")
     if failures:

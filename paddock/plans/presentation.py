@@ -14,6 +14,8 @@ and whole seasons (partition-pruned) for the standings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,20 +184,36 @@ PRESENTATION_STEPS = (
 def refresh_presentation_layer(lake: Lakehouse, file_date: str) -> list[tuple]:
     """Refresh all four presentation tables for one loaded delivery.
 
-    race_results first, since the standings read it. A failing step stops
-    the job and is named. Logs per table the rows upserted and the table
+    race_results first, since the standings read it; if it fails nothing
+    else runs. The standings and the score table, which do not read each
+    other, are then refreshed as concurrent Spark jobs; the job fails naming
+    every step that failed. Logs per table the rows upserted and the table
     size after, and for the score table also the size of a full rebuild.
     """
     lake.create_layers((feeds.PRESENTATION,))
-    rows = []
-    for name, step in PRESENTATION_STEPS:
+    (first_name, first_step), rest = PRESENTATION_STEPS[0], PRESENTATION_STEPS[1:]
+    stats = {first_name: _run_step(lake, file_date, first_name, first_step)}
+    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+        futures = {name: pool.submit(step, lake, file_date) for name, step in rest}
+    failures = []
+    for name, future in futures.items():
         try:
-            stats = step(lake, file_date)
-        except Exception as exc:
-            raise RefreshError(f"refresh of {name} for delivery {file_date} failed: {exc}") from exc
-        rows.append((file_date, name, stats.source_rows, stats.table_rows))
+            stats[name] = future.result()
+        except Exception as exc:  # collected and re-raised below
+            failures.append(f"{name}: {exc}")
+    if failures:
+        raise RefreshError(f"refresh for delivery {file_date} failed: " + "; ".join(failures))
+    rows = [(file_date, name, stats[name].source_rows, stats[name].table_rows)
+            for name, _ in PRESENTATION_STEPS]
     control.write_log(lake, "refresh_log", file_date, rows)
-    scored = rows[-1]
-    control.write_log(lake, "score_log", file_date,
-                      [(file_date, scored[2], scored[3], rebuilt_scores(lake).count())])
+    scored = stats["calculated_race_results"]
+    control.write_log(lake, "score_log", file_date, [
+        (file_date, scored.source_rows, scored.table_rows, rebuilt_scores(lake).count())])
     return rows
+
+
+def _run_step(lake: Lakehouse, file_date: str, name: str, step):
+    try:
+        return step(lake, file_date)
+    except Exception as exc:
+        raise RefreshError(f"refresh of {name} for delivery {file_date} failed: {exc}") from exc

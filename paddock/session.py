@@ -25,6 +25,8 @@ def local_session(app_name: str = "paddock", cores: int | str = "*",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
+        # one machine lists folders faster itself than through a Spark job
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         .getOrCreate()
     )
 

@@ -91,20 +91,26 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 
 def delivery_profile(feed: str, rows: DataFrame) -> DataFrame:
-    """Rows, repeated rows, NULL-key rows and conflicting keys per delivery."""
+    """Rows, repeated rows, NULL-key rows and conflicting keys per delivery.
+
+    One aggregation over all columns gives each distinct row with its
+    multiplicity (pre-aggregated per task, so heavy repetition shrinks
+    before the shuffle); every figure is derived from that.
+    """
     key = PROFILE_KEYS[feed]
-    totals = rows.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(keys.any_null(key)).alias("null_key_rows"))
-    distinct = rows.dropDuplicates()
-    distinct_counts = distinct.groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_date = distinct.groupBy("file_date").agg(
+        F.sum("n").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(keys.any_null(key), F.col("n"))), F.lit(0)).alias("null_key_rows"))
     conflicts = (distinct.where(~keys.any_null(key)).groupBy("file_date", *key)
-                 .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                 .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
                  .groupBy("file_date").agg(F.count(F.lit(1)).alias("conflicting_keys")))
-    return (totals.join(distinct_counts, "file_date").join(conflicts, "file_date", "left")
-            .select("file_date", F.lit(feed).alias("table_name"), "row_count",
-                    (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-                    "null_key_rows",
+    return (per_date.join(conflicts, "file_date", "left")
+            .select("file_date", F.lit(feed).alias("table_name"),
+                    F.col("row_count").cast("long").alias("row_count"),
+                    (F.col("row_count") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+                    F.col("null_key_rows").cast("long").alias("null_key_rows"),
                     F.coalesce(F.col("conflicting_keys"), F.lit(0)).alias("conflicting_keys")))
 
 

@@ -4,7 +4,8 @@ Per-car computations use windows partitioned by (race, driver): a car's laps
 are sorted within one task, with running frames that stream instead of
 buffering the group. "Least value per race" lookups are an aggregate joined
 back, so a hot race is pre-aggregated and its join split by adaptive skew
-handling rather than held in one window buffer.
+handling rather than held in one window buffer; per (race, lap) groups,
+which hold one row per car, use a window.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def gap_to_leader_by_lap(lap_times: DataFrame) -> DataFrame:
         F.sum("milliseconds").over(running).cast("long").alias("elapsed_ms"),
         F.count("milliseconds").over(running).alias("timed"))
     defined = cum.where(F.col("timed") == F.col("lap")).drop("timed")
-    leader = defined.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("lead_ms"))
-    return (defined.join(leader, ["race_id", "lap"])
-            .select(*CAR, "lap", "elapsed_ms",
-                    (F.col("elapsed_ms") - F.col("lead_ms")).alias("gap_ms")))
+    # one row per car at each (race, lap): the leader is a window minimum
+    # there, so the running sums are computed once, not joined back
+    lead = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return defined.select(*CAR, "lap", "elapsed_ms", (F.col("elapsed_ms") - lead).alias("gap_ms"))
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:

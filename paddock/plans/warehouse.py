@@ -3,18 +3,14 @@
 Queries over stored tables (``results after every delivery``, standings,
 scores) read a lakehouse brought up to date by :func:`catch_up`. Its root is
 a folder of the shared checkpoint location named after a fingerprint of the
-input files (paths, sizes, modification times), so a changed input gets a
-fresh lakehouse and an unchanged one is caught up, which is a no-op once
-every delivery is recorded.
+input files, so a changed input gets a fresh lakehouse and an unchanged one
+is caught up, which is a no-op once every delivery is recorded.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from paddock.feeds import FEED_ORDER
 from paddock.lakehouse import Lakehouse
@@ -26,18 +22,14 @@ _READY: dict[tuple[str, str], Lakehouse] = {}
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the feed files under ``folder`` (names, sizes, mtimes).
+    """A digest of the feed files under ``folder`` (their full paths).
 
-    One small job over file metadata; only the file list reaches the driver.
+    Taken from the file listing the reader already does, with no job: new or
+    rewritten Parquet data arrives in new part files, so a changed input
+    gets a new digest.
     """
     feeds = TableFeeds(spark, folder)
-    meta = reduce(DataFrame.unionByName, [
-        feeds.feed(f).select(
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").cast("string").alias("m"))
-        for f in FEED_ORDER]).distinct()
-    listing = sorted(f"{r.p}|{r.s}|{r.m}" for r in meta.collect())
+    listing = sorted(p for f in FEED_ORDER for p in feeds.feed(f).inputFiles())
     digest = hashlib.sha256("\n".join([folder] + listing).encode()).hexdigest()
     return digest[:16]
 

@@ -139,6 +139,11 @@ class FeedSpec:
     file_name: str                 # landing file or folder name inside a dated folder
 
 
+def _carried(df: DataFrame) -> list[str]:
+    """Lineage columns a projection passes through when the input has them."""
+    return [c for c in ("file_date",) if c in df.columns]
+
+
 def _circuits(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("circuitId").alias("circuit_id"),
@@ -147,6 +152,7 @@ def _circuits(df: DataFrame) -> DataFrame:
         C.decimal_text_to_double(F.col("lat")).alias("latitude"),
         C.decimal_text_to_double(F.col("lng")).alias("longitude"),
         C.whole_text_to_int(F.col("alt")).alias("altitude"),
+        *_carried(df),
     )
 
 
@@ -159,6 +165,7 @@ def _races(df: DataFrame) -> DataFrame:
         F.col("name").alias("race_name"),
         "date", "time",
         C.date_time_to_timestamp(F.col("date"), F.col("time")).alias("race_timestamp"),
+        *_carried(df),
     )
 
 
@@ -167,6 +174,7 @@ def _constructors(df: DataFrame) -> DataFrame:
         F.col("constructorId").alias("constructor_id"),
         F.col("constructorRef").alias("constructor_ref"),
         "name", "nationality",
+        *_carried(df),
     )
 
 
@@ -178,6 +186,7 @@ def _drivers(df: DataFrame) -> DataFrame:
         C.concat_strings(F.col("name.forename"), F.lit(" "), F.col("name.surname")).alias("name"),
         C.iso_date_text_to_date(F.col("dob")).alias("birth_date"),
         "nationality",
+        *_carried(df),
     )
 
 
@@ -196,6 +205,7 @@ def _results(df: DataFrame) -> DataFrame:
         "rank",
         F.col("fastestLapTime").alias("fastest_lap_time"),
         F.col("fastestLapSpeed").cast("double").alias("fastest_lap_speed"),
+        *_carried(df),
     )
 
 
@@ -204,6 +214,7 @@ def _pit_stops(df: DataFrame) -> DataFrame:
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "stop", "lap", "time", "duration", "milliseconds",
+        *_carried(df),
     )
 
 
@@ -212,6 +223,7 @@ def _lap_times(df: DataFrame) -> DataFrame:
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "lap", "position", "time", "milliseconds",
+        *_carried(df),
     )
 
 
@@ -222,6 +234,7 @@ def _qualifying(df: DataFrame) -> DataFrame:
         F.col("driverId").alias("driver_id"),
         F.col("constructorId").alias("constructor_id"),
         "number", "position", "q1", "q2", "q3",
+        *_carried(df),
     )
 
 

@@ -142,9 +142,7 @@ def load_full_history(lake: Lakehouse, source, data_source: str = "feed") -> lis
             reports.append(ingest_snapshot(lake, spec, source.delivery(feed, latest),
                                            data_source, latest))
             continue
-        rows = source.feed(feed)
-        projected = spec.project(rows).withColumns({
-            "data_source": F.lit(data_source), "file_date": rows["file_date"]})
+        projected = spec.project(source.feed(feed)).withColumn("data_source", F.lit(data_source))
         projected = ingestion_stamp(projected).select(*spec.table.columns)
         table = lake.table(spec.table)
         table.overwrite(projected)

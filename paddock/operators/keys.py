@@ -40,27 +40,40 @@ def keep_lowest(df: DataFrame, group: Sequence[str], order_column: str) -> DataF
     return df.alias("d").join(lowest.alias("l"), cond, "left_semi")
 
 
-def key_violations(df: DataFrame, key: Sequence[str]) -> tuple[int, int, int]:
+def key_violations(df: DataFrame, key: Sequence[str], collect: str | None = None
+                   ) -> tuple[int, int, int, list]:
     """(rows with a NULL key column, distinct keys held by more than one row,
-    all rows), in one aggregation."""
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    all rows, distinct values of ``collect``), in one aggregation.
+
+    ``collect`` is meant for a partition column fixed by the key, so the
+    values gathered are bounded by the table's partition count.
+    """
+    extra = [F.first(collect).alias("__part")] if collect else []
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *extra)
+    gathered = [F.collect_set("__part").alias("parts"),
+                F.max(F.col("__part").isNull().cast("int")).alias("null_part")] if collect else []
     row = per_key.agg(
         F.coalesce(F.sum(F.when(any_null(key), F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count_if(~any_null(key) & (F.col("n") > 1)).alias("repeated"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        *gathered,
     ).first()
-    return int(row["null_rows"]), int(row["repeated"]), int(row["rows"])
+    parts = []
+    if collect:
+        parts = list(row["parts"] or []) + ([None] if row["null_part"] else [])
+    return int(row["null_rows"]), int(row["repeated"]), int(row["rows"]), parts
 
 
-def require_unique_keys(df: DataFrame, key: Sequence[str], what: str) -> int:
+def require_unique_keys(df: DataFrame, key: Sequence[str], what: str,
+                        collect: str | None = None) -> tuple[int, list]:
     """Fail before anything is written when a key is NULL or repeats;
-    returns the row count."""
-    null_rows, repeated, rows = key_violations(df, key)
+    returns the row count and the distinct values of ``collect``."""
+    null_rows, repeated, rows, parts = key_violations(df, key, collect)
     if null_rows or repeated:
         raise BatchKeyError(
             f"{what}: {null_rows} row(s) with a NULL key and {repeated} repeated key(s) "
             f"on ({', '.join(key)}); nothing was written")
-    return rows
+    return rows, parts
 
 
 def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -56,10 +56,12 @@ def upsert_all(table: Table, source: DataFrame, *, key: Sequence[str] | None = N
     part = table.partition
     src = table.with_layout(source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        touched = None
         if null_safe:
             source_rows = src.count()
         else:
-            source_rows = require_unique_keys(src, key, f"upsert into {table.spec.name}")
+            source_rows, touched = require_unique_keys(
+                src, key, f"upsert into {table.spec.name}", collect=part)
         if not table.exists():
             if change_log is not None:
                 change_log(None)
@@ -71,7 +73,8 @@ def upsert_all(table: Table, source: DataFrame, *, key: Sequence[str] | None = N
             return UpsertStats(0, table.count(), 0, False)
         stored = table.read_stored()
         if part:
-            touched = touched_values(src, part)
+            if touched is None:
+                touched = touched_values(src, part)
             target = stored.where(partition_filter(part, touched))
         else:
             touched = []
@@ -113,11 +116,11 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     src = source.select(*[c for c in public if c not in ("created_date", "updated_date")])
     src = src.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        source_rows = require_unique_keys(src, key, f"upsert into {table.spec.name}")
+        source_rows, touched = require_unique_keys(
+            src, key, f"upsert into {table.spec.name}", collect=part)
         created = table.create_if_missing()
         if source_rows == 0:
             return UpsertStats(0, table.count(), 0, created)
-        touched = touched_values(src, part)
         target = table.read_stored().where(partition_filter(part, touched))
         t = target.withColumn("__in_t", F.lit(True)).alias("t")
         s = src.withColumn("__in_s", F.lit(True)).alias("s")

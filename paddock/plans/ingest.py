@@ -60,7 +60,7 @@ def ingest_snapshot(lake: Lakehouse, spec: FeedSpec, delivered: DataFrame, data_
     """
     batch = keys.exact_dedupe(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, repeated, rows = keys.key_violations(batch, spec.raw_key)
+        _, repeated, rows, _ = keys.key_violations(batch, spec.raw_key)
         if repeated:
             raise keys.BatchKeyError(
                 f"{spec.name} delivery {file_date}: different rows share an id "

@@ -150,7 +150,8 @@ def races_by_year_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the raw layer over the delivered files; rows read per feed."""
-    return catalog.register_raw_tables(spark, TableFeeds(spark, folder))
+    return catalog.register_raw_tables(spark, TableFeeds(spark, folder),
+                                       location=lakehouse_root(spark, folder, "raw-layer"))
 
 
 def describe_layers(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, laps, presentation, reports, seasons, writes
+from paddock.plans import audits, control, laps, presentation, reports, seasons, writes
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.warehouse import current_state, lakehouse_root, scratch_lakehouse
 from paddock.sources.feeds import TableFeeds
@@ -86,8 +86,8 @@ def load_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def catch_up_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The record of applied deliveries after catching up (file_date, seq)."""
-    from paddock.plans.control import read_log
-    return read_log(_state(spark, folder), "applied_deliveries").select("file_date", "seq")
+    return control.read_log(_state(spark, folder), "applied_deliveries").select(
+        "file_date", "seq")
 
 
 def refresh_presentation_layer(spark: SparkSession, folder: str) -> DataFrame:

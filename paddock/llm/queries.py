@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paddock.llm import (bpe_automaton, decontamination, html_text, quality_rules, sharding, simhash,
-                         token_counts)
+from paddock.llm import (bpe_automaton, decontamination, html_text, quality_rules,
+                         repeated_spans, sharding, simhash, token_counts)
 from paddock.llm.text import table
 from paddock.llm.tokenizer_files import default_path
 
@@ -68,3 +68,11 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that
+    stand elsewhere too."""
+    found = repeated_spans.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

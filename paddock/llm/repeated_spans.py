@@ -184,7 +184,7 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
         whole = whole.where("key != one.key OR first != one.first")
     strings = (docs.select(_key(id_column, text), data.alias("data"))
                .join(ends.groupBy("key").agg(F.collect_list(F.struct("gap", "first", "last")).alias("wanted")), "key")
-               .select(F.explode(strings_of("data", "wanted")).alias("s")).select("s.*").distinct())
+               .select(F.explode(strings_of("data", "wanted")).alias("s")).select("s.*"))
     again = strings.groupBy("rank").agg(F.count("*").alias("n"), F.min("spot").alias("least")).where("n > 1")
     spots = strings.join(again, "rank")
     if keep_first:
@@ -193,8 +193,8 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
                .join(ends.select("gap", "key", "first"), "gap")
                .select("key", (F.col("first") + F.col("step")).cast("int").alias("first"))
                .withColumn("last", F.col("first")))
-    return (whole.select("key", "first", "last").union(at_ends)
-            .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    return settled(whole.select("key", "first", "last").union(at_ends)
+                   .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, keep_first: bool = False, id_column: str = "doc_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paddock.session import shared_root
@@ -19,11 +21,23 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column
             F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("key_text")]
 
 
+#: Has Spark drop the shuffle files of a query once the query has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, so that later
-    steps neither compute them again nor depend on the executors that did."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows written once as a table in the shared checkpoint folder, so that
+    later steps neither compute them again nor depend on the executors that did.
+    What was shuffled to make them is dropped from the executors' disks."""
+    spark = df.sparkSession
+    place = f"{shared_root(spark)}/settled-{uuid.uuid4().hex}"
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(place)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(place)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

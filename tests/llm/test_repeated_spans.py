@@ -43,7 +43,7 @@ def test_removed_bytes_equal_those_of_every_string(spark):
 
 def test_one_copy_of_each_passage_stays(spark):
     rng = random.Random(9)
-    own = ["".join(rng.choice("abcdefgh é") for _ in range(300)) for _ in range(6)]
+    own = [f"{i}{''.join(rng.choices('abcdefgh é', k=300))}{i}" for i in range(6)]
     passage = "".join(rng.choice("ijklmnop") for _ in range(700))
     texts = [own[0] + passage + own[1], own[2] + passage + own[3], own[4], None, own[5] + passage]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -64,15 +64,14 @@ class Ranks:
         return rank ^ (rank >> np.uint64(32))
 
 
-def gaps(texts: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
-    """For each text its gaps: rank from the place that stands for it, rank of
-    the whole, first and last position."""
+def gaps(texts: list[bytes]) -> list[tuple[np.ndarray, ...]]:
+    """For each text its gaps as four arrays: rank from the place that stands
+    for a gap, rank of the whole, first and last position."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    none: list[list] = [[] for _ in texts]
     long = np.flatnonzero(sizes >= LENGTH)
     if not len(long):
-        return none
+        return [(np.empty(0, dtype=np.int64),) * 4] * len(texts)
     ranks = Ranks(b"".join(texts))
     at = np.arange(ends[-1] - GRAM + 1)
     least = (ranks(at, at + GRAM) & ~_LOW) | at.astype(np.uint64)
@@ -92,9 +91,9 @@ def gaps(texts: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
     whole = (ranks(first, last + LENGTH) + (place - first).astype(np.uint64)).view(np.int64)
     owner = np.searchsorted(ends, first, side="right")
     begins = (ends - sizes)[owner]
-    found = list(zip(core.tolist(), whole.tolist(), (first - begins).tolist(), (last - begins).tolist()))
+    found = core, whole, first - begins, last - begins
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return [found[a:b] for a, b in zip(bounds, bounds[1:])]
+    return [tuple(x[a:b] for x in found) for a, b in zip(bounds, bounds[1:])]
 
 
 def _chunks(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -106,34 +105,39 @@ def _chunks(texts: pd.Series) -> Iterator[list[bytes]]:
         if size >= CHUNK:
             yield chunk
             chunk, size = [], 0
-    yield chunk
+    if chunk:
+        yield chunk
 
 
-def _array_of(**fields: T.DataType) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(k, v) for k, v in fields.items()]))
+def _arrays(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in names])
 
 
-@F.pandas_udf(_array_of(core=T.LongType(), whole=T.LongType(), first=T.IntegerType(), last=T.IntegerType()))
-def gaps_of(texts: pd.Series) -> pd.Series:
-    return pd.Series([[dict(zip(("core", "whole", "first", "last"), g)) for g in found]
-                      for chunk in _chunks(texts) for found in gaps(chunk)], index=texts.index, dtype=object)
+@F.pandas_udf(_arrays("core", "whole", "first", "last"))
+def gaps_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        for chunk in _chunks(texts):
+            yield pd.DataFrame(gaps(chunk), columns=["core", "whole", "first", "last"])
 
 
-@F.pandas_udf(_array_of(rank=T.LongType(), spot=T.LongType()))
-def strings_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+@F.pandas_udf(_arrays("rank", "spot"))
+def strings_of(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
     """Rank of every full-length string in the wanted gaps, and its spot: the
     gap's number and the position in it."""
-    def of(text: bytes, gap_list) -> list[dict]:
+    def of(text: bytes, gap_list) -> tuple[np.ndarray, np.ndarray]:
         ranks = Ranks(bytes(text))
-        found = []
-        for gap in gap_list:
-            at = np.arange(gap["first"], gap["last"] + 1)
-            spots = range(gap["gap"] * REACH, gap["gap"] * REACH + len(at))
-            found += [{"rank": r, "spot": s}
-                      for r, s in zip(ranks(at, at + LENGTH).view(np.int64).tolist(), spots)]
-        return found
+        sizes = [g["last"] - g["first"] + 1 for g in gap_list]
+        at = np.concatenate([np.arange(g["first"], g["last"] + 1) for g in gap_list])
+        spots = np.concatenate([np.arange(n) + g["gap"] * REACH for n, g in zip(sizes, gap_list)])
+        return ranks(at, at + LENGTH).view(np.int64), spots
 
-    return pd.Series([of(*x) for x in zip(texts, wanted)], index=texts.index, dtype=object)
+    return pd.DataFrame([of(*x) for x in zip(texts, wanted)], columns=["rank", "spot"])
+
+
+def _exploded(df: DataFrame, arrays: str, *names: str) -> DataFrame:
+    """One row for each place of the arrays in a struct, beside ``key``."""
+    zipped = F.arrays_zip(*(F.col(f"{arrays}.{n}") for n in names))
+    return df.select("key", F.inline(zipped).alias(*names))
 
 
 CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
@@ -170,7 +174,8 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
     """``key`` and ``spans``: the positions of each document where a repeated
     string starts. With ``keep_first``, one place of each string is left out."""
     data = F.col(text).cast("binary")
-    every = docs.select(_key(id_column, text), F.explode(gaps_of(data)).alias("g")).select("key", "g.*")
+    every = _exploded(docs.select(_key(id_column, text), gaps_of(data).alias("gaps")),
+                      "gaps", "core", "whole", "first", "last")
     shared = every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     left = settled(every.join(shared, "core"))
     pairs = left.groupBy("core", "whole").agg(
@@ -182,16 +187,17 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
     whole = left.join(pairs.where("n > 1"), ["core", "whole"])
     if keep_first:
         whole = whole.where("key != one.key OR first != one.first")
-    strings = (docs.select(_key(id_column, text), data.alias("data"))
-               .join(ends.groupBy("key").agg(F.collect_list(F.struct("gap", "first", "last")).alias("wanted")), "key")
-               .select(F.explode(strings_of("data", "wanted")).alias("s")).select("s.*"))
+    wanted = ends.groupBy("key").agg(F.collect_list(F.struct("gap", "first", "last")).alias("wanted"))
+    strings = _exploded(docs.select(_key(id_column, text), data.alias("data")).join(wanted, "key")
+                        .select("key", strings_of("data", "wanted").alias("found")),
+                        "found", "rank", "spot").drop("key")
     again = strings.groupBy("rank").agg(F.count("*").alias("n"), F.min("spot").alias("least")).where("n > 1")
     spots = strings.join(again, "rank")
     if keep_first:
         spots = spots.where("spot != least")
     at_ends = (spots.select(F.expr(f"spot div {REACH}").alias("gap"), (F.col("spot") % REACH).alias("step"))
                .join(ends.select("gap", "key", "first"), "gap")
-               .select("key", (F.col("first") + F.col("step")).cast("int").alias("first"))
+               .select("key", (F.col("first") + F.col("step")).alias("first"))
                .withColumn("last", F.col("first")))
     return settled(whole.select("key", "first", "last").union(at_ends)
                    .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))

@@ -13,13 +13,15 @@ small edits, doesn't turn its own prose into boilerplate.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
+from xxhash import xxh64_intdigest
 
-from paddock.llm.text import row_key
+from paddock.llm.text import row_key, settled
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -76,26 +78,52 @@ def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([measure_text(x) for x in batch], columns=MEASURES, dtype="int64")
 
 
-def _line_key(host: Column, line: Column) -> Column:
+def line_key(host: str | None, line: bytes) -> int:
     """Names a line within its host, whatever its case and spacing."""
-    return F.xxhash64(F.coalesce(host, F.lit("")), F.trim(F.regexp_replace(
-        F.lower(line), r"[\x09-\x0D ]+", " ")))
+    plain = b" ".join(line.lower().split())
+    return xxh64_intdigest(f"{host or ''}\n".encode("utf-8", "surrogatepass") + plain) - (1 << 63)
+
+
+LINES = T.StructType([T.StructField("looks", T.LongType()),
+                      T.StructField("keys", T.ArrayType(T.LongType())),
+                      T.StructField("words", T.ArrayType(T.LongType()))])
+
+
+@F.pandas_udf(LINES)
+def lines_of(texts: pd.Series, hosts: pd.Series) -> pd.DataFrame:
+    """Keys of a document's lines and the words that each has in all, and the
+    key of the longest line, by which documents are told apart."""
+    rows = []
+    for text, host in zip(texts, hosts):
+        lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
+        words: Counter = Counter()
+        for line in lines:
+            if n := len(line.split()):
+                words[line_key(host, line)] += n
+        rows.append((line_key(None, max(lines, key=len)), list(words), list(words.values())))
+    return pd.DataFrame(rows, columns=["looks", "keys", "words"])
+
+
+@F.pandas_udf(T.StringType())
+def without_lines(texts: pd.Series, hosts: pd.Series, keys: pd.Series) -> pd.Series:
+    """Each text without the lines of these keys."""
+    def of(text: str | None, host: str | None, gone) -> str | None:
+        if text is None or gone is None:
+            return text
+        gone = set(gone)
+        return "\n".join(x for x in text.split("\n")
+                         if line_key(host, x.encode("utf-8", "surrogatepass")) not in gone)
+
+    return pd.Series([of(*x) for x in zip(texts, hosts, keys)], index=texts.index, dtype=object)
 
 
 def _lines(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """One row per document and line with a word: the line's key and words, and
-    ``looks``, which tells documents apart."""
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"),
-                     lambda x: x.rlike(r"[^\x09-\x0D ]"))
-    longest = F.array_max(F.transform(
-        lines, lambda x: F.named_struct(F.lit("n"), F.length(x),
-                                          F.lit("line"), F.xxhash64(F.lower(x)))))
-    return (docs.select(*row_key(text_column=text), F.col(host).alias("host"),
-                        longest["line"].alias("looks"), F.explode(lines).alias("line"))
-            .select("key_id", "key_text", "host", "looks",
-                    _line_key(F.col("host"), F.col("line")).alias("line_key"),
-                    F.size(F.split(F.trim(F.regexp_replace("line", r"[\x09-\x0D ]+", " ")), " "))
-                    .alias("words")))
+    """One row per document and line with a word, written once."""
+    found = docs.select(*row_key(text_column=text), F.col(host).alias("host"),
+                        lines_of(F.col(text), F.col(host)).alias("lines"))
+    return settled(found.select(
+        "key_id", "key_text", "host", "lines.looks",
+        F.inline(F.arrays_zip("lines.keys", "lines.words")).alias("line_key", "words")))
 
 
 def boilerplate(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -120,17 +148,10 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text: str = "text",
     name of a result is replaced.
     """
     lines = _lines(docs, text, host)
-    # of rows that share a key, each has the lines of all of them: hence the share
     found = (lines.join(boilerplate(lines, rules), "line_key")
-             .groupBy("key_id", "key_text", "line_key")
-             .agg(F.sum("words").alias("words"))
+             .groupBy("key_id", "key_text", "line_key").agg(F.max("words").alias("words"))
              .groupBy("key_id", "key_text")
-             .agg(F.sum("words").alias("all_boiler_words"),
-                  F.collect_list("line_key").alias("boiler_lines")))
-    rows = docs.groupBy(*row_key(text_column=text)).agg(F.count("*").alias("rows"))
-    found = found.join(rows, ["key_id", "key_text"]).select(
-        "key_id", "key_text", "boiler_lines",
-        F.expr("all_boiler_words div rows").alias("boiler_words"))
+             .agg(F.sum("words").alias("boiler_words"), F.collect_list("line_key").alias("boiler_lines")))
     new = {*MEASURES, "base_failed", "boiler_words", "boiler_lines", "kept", "key_id", "key_text"}
     own = [c for c in docs.columns if c.lower() not in new]
     failed = ((F.col("n_words") < rules.min_words)
@@ -148,7 +169,4 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text: str = "text",
 def without_boilerplate(judged: DataFrame, text: str = "text",
                         host: str = "source") -> DataFrame:
     """``judged`` with the boilerplate lines taken out of ``text``."""
-    left = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains(
-        F.col("boiler_lines"), _line_key(F.col(host), x)))
-    return judged.withColumn(text, F.when(F.col("boiler_lines").isNull(), F.col(text))
-                             .otherwise(F.array_join(left, "\n")))
+    return judged.withColumn(text, without_lines(F.col(text), F.col(host), F.col("boiler_lines")))

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paddock.llm import bpe_automaton, decontamination, quality_rules, repeated_spans, simhash
-from paddock.llm.text import table
+from paddock.llm.text import small_batches, table
 from paddock.llm.tokenizer_files import default_path
 from paddock.session import shared_root
 
@@ -25,17 +25,20 @@ def _documents(df: DataFrame) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject, and boilerplate lines."""
+    small_batches(spark)
     judged = quality_rules.judge(docs).where("kept")
     return _documents(quality_rules.without_boilerplate(judged))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
+    small_batches(spark)
     return _documents(simhash.first_of_each(docs, simhash.near_duplicates(docs)))
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that also stand elsewhere, but for one copy of each."""
+    small_batches(spark)
     return _documents(repeated_spans.without_repeats(docs)).where("n_chars > 0")
 
 
@@ -47,6 +50,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encodes the texts: ``tokens`` has 4 little-endian bytes for each."""
+    small_batches(spark)
     encode = bpe_automaton.encoder(spark, default_path("byte_bpe_50k.json"))
     return docs.select("doc_id", "lang", "source", encode("text").alias("tokens")).withColumn(
         "n_tokens", (F.octet_length("tokens") / 4).cast("long"))

@@ -55,7 +55,7 @@ class TokenAutomaton:
         for time, (left, right) in enumerate(vocabulary.merges, 1):
             self.add_gadget(time, vocabulary.ids[left], vocabulary.ids[right],
                             vocabulary.ids[left + right])
-        self.arcs = Memo(lambda pair: self.has_arc(*pair, len(vocabulary.merges) + 1), 2_000_000)
+        self.arcs = Memo(lambda pair: self.has_arc(*pair, len(vocabulary.merges) + 1), 400_000)
 
     def add_gadget(self, time: int, left: int, right: int, new: int) -> None:
         self.halves[new] = left, right

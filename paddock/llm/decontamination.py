@@ -71,24 +71,25 @@ def merged(hits: list[tuple]) -> list[list[int]]:
     return runs
 
 
-def scan_batch(texts: list[str | None], automata: Iterable[ahocorasick.Automaton]) -> pd.DataFrame:
+def scan_batch(texts: list[str | None], automata: Iterable[ahocorasick.Automaton | None]) -> pd.DataFrame:
     """Words, hit words, items and spans of each text. A span has the offsets
     of its first and past its last character in the original text."""
-    lowered = [lower_ascii(x or "") for x in texts]
-    words = [WORD.findall(x) for x in lowered]
+    sizes = [0] * len(texts)
     hits: list[list[tuple]] = [[] for _ in texts]
     items: list[set[str]] = [set() for _ in texts]
-    for built in automata:
-        for i, found in enumerate(words):
-            if found:
-                ranges, owners = hit_words(found, built)
+    for built in automata:  # words are made anew for each, as they take much more room than a text
+        for i, text in enumerate(texts):
+            words = WORD.findall(lower_ascii(text or ""))
+            sizes[i] = len(words)
+            if words and built is not None:
+                ranges, owners = hit_words(words, built)
                 hits[i] += ranges
                 items[i] |= owners
     rows = []
-    for text, found, ranges, owners in zip(lowered, words, hits, items):
+    for text, size, ranges, owners in zip(texts, sizes, hits, items):
         runs = merged(ranges)
-        places = [m.span() for m in WORD.finditer(text)] if runs else []
-        rows.append((len(found), sum(b - a + 1 for a, b in runs), sorted(owners),
+        places = [m.span() for m in WORD.finditer(lower_ascii(text))] if runs else []
+        rows.append((size, sum(b - a + 1 for a, b in runs), sorted(owners),
                      [{"start": places[a][0], "end": places[b][1]} for a, b in runs]))
     return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
@@ -132,7 +133,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
         only = automaton(groups[0]) if len(groups) == 1 else None
         for batch in texts:
             built = [only] if len(groups) == 1 else map(automaton, groups)
-            yield scan_batch(list(batch), filter(None, built))
+            yield scan_batch(list(batch), built)
 
     new = {"n_words", "n_hit", "items", "spans"}
     own = [c for c in docs.columns if c.lower() not in new]

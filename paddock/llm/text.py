@@ -40,6 +40,13 @@ def settled(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(place)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Has Spark pass texts to Python 8 MB at a time: a batch of long texts,
+    with what is made of it, must fit beside the executor's own memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder."""
+    """One Parquet table of a data folder, for a job on texts."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -31,13 +31,18 @@ from paddock.llm.tokenizer_files import Memo, Vocabulary, parse, spelled_bytes
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def labels(vocabulary: Vocabulary) -> dict[int, bytes]:
+    """The bytes that each token writes."""
+    spelling = spelled_bytes()
+    return {i: bytes(spelling[c] for c in token) for token, i in vocabulary.ids.items()}
+
+
 class TokenAutomaton:
     """States are token ids. ``arcs`` is the transition table, filled in as
     arcs are first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
-        spelling = spelled_bytes()
-        self.labels = {i: bytes(spelling[c] for c in token) for token, i in vocabulary.ids.items()}
+        self.labels = labels(vocabulary)
         self.start: dict = {}
         for i, label in self.labels.items():
             node = self.start
@@ -155,8 +160,9 @@ def decoder(spark: SparkSession, path: str):
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        special = {i: text.encode() for text, i in parse(content.value).special.items()}
-        label = (compiled(content.value).labels | special).__getitem__
+        vocabulary = parse(content.value)
+        special = {i: text.encode() for text, i in vocabulary.special.items()}
+        label = (labels(vocabulary) | special).__getitem__
 
         def of_tokens(tokens: bytes | None) -> str | None:
             if tokens is None:

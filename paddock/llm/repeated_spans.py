@@ -33,7 +33,7 @@ REACH = 160
 #: Bytes whose hash decides which position stands for its neighbours.
 GRAM = 16
 #: Bytes of texts that are worked on at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 _BYTE = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -144,26 +144,29 @@ CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_remo
                     T.StructField("n_spans", T.LongType())])
 
 
+def cut_text(text: bytes | None, spans) -> tuple[bytes, int, int]:
+    """The bytes outside the strings that start within the spans, how many went
+    and in how many runs."""
+    text, kept, past, n = bytes(text or b""), [], 0, 0
+    for first, last in sorted((s["first"], s["last"]) for s in (spans if spans is not None else ())):
+        if first > past or not n:
+            kept.append(text[past:first])
+            n += 1
+        past = max(past, last + LENGTH)
+    left = b"".join([*kept, text[past:]])
+    return left, len(text) - len(left), n
+
+
 @F.pandas_udf(CUT)
 def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """The bytes outside the strings that start within the spans."""
-    rows = []
-    for text, found in zip(texts, spans):
-        text, kept, past, n = bytes(text or b""), [], 0, 0
-        for first, last in sorted((s["first"], s["last"]) for s in (found if found is not None else ())):
-            if first > past or not n:
-                kept.append(text[past:first])
-                n += 1
-            past = max(past, last + LENGTH)
-        left = b"".join([*kept, text[past:]])
-        rows.append((left, len(text) - len(left), n))
-    return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+    return pd.DataFrame([cut_text(*x) for x in zip(texts, spans)], columns=["kept", "n_removed", "n_spans"])
 
 
 @F.pandas_udf(T.StringType())
-def as_text(data: pd.Series) -> pd.Series:
-    """UTF-8 bytes as text, without the characters that were cut in half."""
-    return pd.Series([bytes(x).decode("utf-8", "ignore") for x in data], index=data.index, dtype=object)
+def text_left(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """The same as text, without the characters that were cut in half."""
+    return pd.Series([None if x is None else cut_text(x, s)[0].decode("utf-8", "ignore")
+                      for x, s in zip(texts, spans)], index=texts.index, dtype=object)
 
 
 def _key(id_column: str, text: str) -> Column:
@@ -203,6 +206,11 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
                    .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
 
+def _with_spans(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> DataFrame:
+    return docs.withColumn("key", _key(id_column, text)).join(
+        repeated(docs, keep_first, id_column, text), "key", "left")
+
+
 def remove_repeats(docs: DataFrame, keep_first: bool = False, id_column: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of the text), ``n_removed`` and
@@ -214,14 +222,14 @@ def remove_repeats(docs: DataFrame, keep_first: bool = False, id_column: str = "
     replaced.
     """
     own = [c for c in docs.columns if c.lower() not in {"kept", "n_removed", "n_spans"}]
-    return (docs.select(*own, _key(id_column, text))
-            .join(repeated(docs, keep_first, id_column, text), "key", "left")
+    return (_with_spans(docs, keep_first, id_column, text)
             .select(*own, cut(F.col(text).cast("binary"), F.col("spans")).alias("cut"))
             .select(*own, "cut.*"))
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` whose texts have lost what another document says already; one
-    copy of each passage stays. Characters cut in half go."""
-    return (remove_repeats(docs, True, id_column, text)
-            .withColumn(text, F.when(F.col(text).isNotNull(), as_text("kept"))))
+    copy of each passage stays. Characters cut in half go; null stays null."""
+    return (_with_spans(docs, True, id_column, text)
+            .withColumn(text, text_left(F.col(text).cast("binary"), F.col("spans")))
+            .select(*docs.columns))

@@ -57,7 +57,7 @@ class Memo(dict):
     """Remembers what a function gave for a word. When it is full, what was not
     asked for lately is forgotten: memory stays bounded, answers the same."""
 
-    def __init__(self, function: Callable, most: int = 200_000):
+    def __init__(self, function: Callable, most: int = 150_000):
         super().__init__()
         self.function, self.most, self.older = function, most, {}
 

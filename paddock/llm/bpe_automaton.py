@@ -18,7 +18,6 @@ to be kept. Decoding writes out the labels of the arcs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -60,13 +59,23 @@ class TokenAutomaton:
         for time, (left, right) in enumerate(vocabulary.merges, 1):
             self.add_gadget(time, vocabulary.ids[left], vocabulary.ids[right],
                             vocabulary.ids[left + right])
-        self.arcs = Memo(lambda pair: self.has_arc(*pair, len(vocabulary.merges) + 1), 400_000)
+        self.arcs: dict[int, bool] = {}
 
     def add_gadget(self, time: int, left: int, right: int, new: int) -> None:
         self.halves[new] = left, right
         self.born[new] = time
         self.closed[left, right] = time
 
+    def arc(self, state: int, token: int) -> bool:
+        """An entry of the transition table. A full table starts anew."""
+        entry = state << 24 | token
+        found = self.arcs.get(entry)
+        if found is None:
+            if len(self.arcs) >= 200_000:
+                self.arcs.clear()
+            found = self.arcs[entry] = self.has_arc(state, token, len(self.halves) + 1)
+        return found
+
     def has_arc(self, state: int, token: int, time: int) -> bool:
         """Whether ``token`` may follow ``state`` before the gadget of ``time``."""
         while True:
@@ -97,7 +106,7 @@ class TokenAutomaton:
                 token = self.shorter[token]
                 continue
             past = at + self.lengths[token]
-            if past not in dead and (state < 0 or self.arcs[state, token]):
+            if past not in dead and (state < 0 or self.arc(state, token)):
                 tokens.append(token)
                 state, at = token, past
                 token = self.longest(word, at)
@@ -116,12 +125,6 @@ class TokenAutomaton:
         return found
 
 
-@lru_cache(maxsize=2)
-def compiled(content: str) -> TokenAutomaton:
-    """The automaton of a tokenizer file's text."""
-    return TokenAutomaton(parse(content))
-
-
 def _content(spark: SparkSession, path: str):
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -135,7 +138,8 @@ def encoder(spark: SparkSession, path: str):
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton, vocabulary = compiled(content.value), parse(content.value)
+        vocabulary = parse(content.value)
+        automaton = TokenAutomaton(vocabulary)
         special = vocabulary.special_pattern()
         packed = Memo(lambda word: np.array(
             automaton.encode(word.encode("utf-8", "surrogatepass")), dtype="<u4").tobytes())

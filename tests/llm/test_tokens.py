@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from paddock.llm.bpe_automaton import compiled, decoder, encoder
+from paddock.llm.bpe_automaton import TokenAutomaton, decoder, encoder
 from paddock.llm.token_counts import measure
-from paddock.llm.tokenizer_files import Memo, default_path
+from paddock.llm.tokenizer_files import Memo, default_path, parse
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -41,10 +41,10 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark, texts):
 
 
 def test_each_token_is_accepted_alone_and_its_halves_are_not():
-    automaton = compiled(open(default_path(BYTES), encoding="utf-8").read())
+    automaton = TokenAutomaton(parse(open(default_path(BYTES), encoding="utf-8").read()))
     for token, (left, right) in list(automaton.halves.items())[::97]:
         assert automaton.encode(automaton.labels[token]) == [token]
-        assert not automaton.arcs[left, right]
+        assert not automaton.arc(left, right)
 
 
 def test_memory_of_words_is_bounded():

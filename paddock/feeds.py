@@ -255,7 +255,7 @@ QUALIFYING_TABLE = TableSpec(PROCESSED, "qualifying", QUALIFYING, ("qualify_id",
                              RACE_BUCKET)
 
 RACE_RESULTS_TABLE = TableSpec(PRESENTATION, "race_results", RACE_RESULTS,
-                               ("driver_id", "race_id"), "race_year")
+                               ("driver_id", "race_id"), RACE_BUCKET)
 DRIVER_STANDINGS_TABLE = TableSpec(PRESENTATION, "driver_standings", DRIVER_STANDINGS,
                                    ("race_year", "driver_name", "driver_nationality"), "race_year")
 CONSTRUCTOR_STANDINGS_TABLE = TableSpec(PRESENTATION, "constructor_standings",
@@ -265,7 +265,7 @@ CONSTRUCTOR_STANDINGS_TABLE = TableSpec(PRESENTATION, "constructor_standings",
 # matched again.
 CALCULATED_RACE_RESULTS_TABLE = TableSpec(
     PRESENTATION, "calculated_race_results", CALCULATED_RACE_RESULTS, ("driver_id", "race_id"),
-    "race_year", hidden=schema("inserted_by STRING"))
+    RACE_BUCKET, hidden=schema("inserted_by STRING"))
 
 PRESENTATION_TABLES = (RACE_RESULTS_TABLE, DRIVER_STANDINGS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                        CALCULATED_RACE_RESULTS_TABLE)

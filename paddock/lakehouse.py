@@ -120,13 +120,37 @@ class Table:
         writer.parquet(self.path)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace only the partitions ``df`` holds; others keep their files."""
+        """Replace only the partitions ``df`` holds; others keep their files.
+
+        The new partitions are written whole to the stage first, so a crash
+        while old ones are being replaced loses nothing (see ``recover``).
+        """
         if not self.spec.partition:
             raise ValueError(f"{self.spec.name} is not partitioned")
         (_balanced(self.with_layout(df), self.spec.partition).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", "static")
+         .partitionBy(self.spec.partition).parquet(self.stage))
+        self._replace_from_stage()
+
+    @property
+    def stage(self) -> str:
+        """Where the last replaced partitions were written first."""
+        return self.lake.control_path(f"stage_{self.spec.name}")
+
+    def _replace_from_stage(self) -> None:
+        (self.lake.spark.read.schema(self.stored_schema).parquet(self.stage)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.spec.partition).parquet(self.path))
 
+    def recover(self) -> None:
+        """Put the last finished stage in place again, as a run may have
+        stopped halfway through it. Where none did, nothing changes: these are
+        the partitions as they were last written."""
+        done = self.lake.spark._jvm.org.apache.hadoop.fs.Path(f"{self.stage}/_SUCCESS")
+        files = done.getFileSystem(self.lake.spark._jsc.hadoopConfiguration())
+        if files.exists(done):
+            self._replace_from_stage()
+
     def create_if_missing(self) -> bool:
         """Create the empty typed table; True when it was created."""
         if self.exists():

@@ -11,8 +11,9 @@ joins and a dynamic partition overwrite:
 5. the merged partitions replace the old ones by a dynamic overwrite, by
    path; every other partition keeps its files.
 
-One writer per table. A crash during the commit can lose a partition's older
-rows; recovery replays the deliveries that feed the table.
+One writer per table. Merged partitions are first written whole beside the
+table; a crash while they replace the old ones is mended by
+``Table.recover``, which puts them in place again.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.feeds import RACE_BUCKET, race_bucket
 from paddock.lakehouse import Table, partition_filter, touched_values
 from paddock.operators.keys import require_unique_keys
 
@@ -114,6 +116,8 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     now = now if now is not None else F.current_timestamp()
     public = table.spec.columns
     src = source.select(*[c for c in public if c not in ("created_date", "updated_date")])
+    if part == RACE_BUCKET:
+        src = src.withColumn(part, race_bucket(table.lake.race_bucket_width))
     src = src.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source_rows, touched = require_unique_keys(

@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from paddock.feeds import FEEDS, PRESENTATION_TABLES
 from paddock.lakehouse import Lakehouse
 from paddock.plans import control
 from paddock.plans.ingest import load_delivery
@@ -34,7 +35,12 @@ def catch_up(lake: Lakehouse, source, data_source: str = "feed") -> DataFrame:
     skipped = [d for d in all_dates if d not in applied and applied and d < max(applied)]
     if skipped:
         log.warning("deliveries older than the latest applied one are not applied: %s", skipped)
-    for file_date in pending_deliveries(all_dates, applied):
+    pending = pending_deliveries(all_dates, applied)
+    if pending:
+        for spec in (*(f.table for f in FEEDS.values()), *PRESENTATION_TABLES):
+            if spec.partition:
+                lake.table(spec).recover()
+    for file_date in pending:
         load_delivery(lake, source, file_date, data_source)
         refresh_presentation_layer(lake, file_date)
         control.record_applied(lake, file_date, all_dates.index(file_date) + 1)

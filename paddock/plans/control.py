@@ -25,6 +25,7 @@ LOG_SCHEMAS = {
     "results_change_log": schema(
         "file_date STRING, result_id BIGINT, race_id BIGINT, old_position INT, "
         "new_position INT, old_points DOUBLE, new_points DOUBLE"),
+    "results_change_log_done": schema("file_date STRING, seq INT"),
     "applied_deliveries": schema(
         "file_date STRING, seq INT, applied_at TIMESTAMP"),
 }
@@ -38,11 +39,11 @@ def log_folder(lake: Lakehouse, name: str, file_date: str) -> str:
     return f"{lake.control_path(name)}/file_date={file_date}"
 
 
-def log_exists(lake: Lakehouse, name: str, file_date: str) -> bool:
+def log_has_rows(lake: Lakehouse, name: str, file_date: str) -> bool:
+    """Whether a delivery's entry holds rows; a write that was cut short left none."""
     try:
-        lake.spark.read.schema(_without_date(LOG_SCHEMAS[name])).parquet(
-            log_folder(lake, name, file_date))
-        return True
+        return not lake.spark.read.schema(_without_date(LOG_SCHEMAS[name])).parquet(
+            log_folder(lake, name, file_date)).isEmpty()
     except AnalysisException:
         return False
 

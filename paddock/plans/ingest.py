@@ -164,7 +164,7 @@ def _results_change_logger(lake: Lakehouse, file_date: str):
     before it).
     """
     def log(matched: DataFrame | None) -> None:
-        if control.log_exists(lake, "results_change_log", file_date):
+        if control.log_has_rows(lake, "results_change_log_done", file_date):
             return
         if matched is None:
             rows = lake.spark.createDataFrame([], RESULTS_CHANGE_LOG)
@@ -178,6 +178,7 @@ def _results_change_logger(lake: Lakehouse, file_date: str):
                 F.col("t.points").alias("old_points"),
                 F.col("s.points").alias("new_points"))
         control.write_log_frame(lake, "results_change_log", file_date, rows)
+        control.write_log(lake, "results_change_log_done", file_date, [(file_date, 1)])
     return log
 
 

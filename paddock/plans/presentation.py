@@ -14,8 +14,6 @@ and whole seasons (partition-pruned) for the standings.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ from paddock.plans.ingest import processed
 from paddock.functions.columns import position_score
 
 
-
 class RefreshError(RuntimeError):
     """A presentation step failed; later steps did not run."""
 
@@ -184,25 +181,12 @@ PRESENTATION_STEPS = (
 def refresh_presentation_layer(lake: Lakehouse, file_date: str) -> list[tuple]:
     """Refresh all four presentation tables for one loaded delivery.
 
-    race_results first, since the standings read it; if it fails nothing
-    else runs. The standings and the score table, which do not read each
-    other, are then refreshed as concurrent Spark jobs; the job fails naming
-    every step that failed. Logs per table the rows upserted and the table
-    size after, and for the score table also the size of a full rebuild.
+    The steps run in order, race_results first, since the standings read it;
+    the first failure ends the refresh. Logs per table the rows upserted and the
+    table size after, and for the score table also the size of a full rebuild.
     """
     lake.create_layers((feeds.PRESENTATION,))
-    (first_name, first_step), rest = PRESENTATION_STEPS[0], PRESENTATION_STEPS[1:]
-    stats = {first_name: _run_step(lake, file_date, first_name, first_step)}
-    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
-        futures = {name: pool.submit(step, lake, file_date) for name, step in rest}
-    failures = []
-    for name, future in futures.items():
-        try:
-            stats[name] = future.result()
-        except Exception as exc:  # collected and re-raised below
-            failures.append(f"{name}: {exc}")
-    if failures:
-        raise RefreshError(f"refresh for delivery {file_date} failed: " + "; ".join(failures))
+    stats = {name: _run_step(lake, file_date, name, step) for name, step in PRESENTATION_STEPS}
     rows = [(file_date, name, stats[name].source_rows, stats[name].table_rows)
             for name, _ in PRESENTATION_STEPS]
     control.write_log(lake, "refresh_log", file_date, rows)

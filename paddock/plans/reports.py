@@ -22,8 +22,10 @@ def dominance_groups(scored: DataFrame, name: str, min_races: int,
     With a span of seasons, only rows inside it count, the minimum included.
     """
     rows = scored
-    if first_year is not None or last_year is not None:
-        rows = rows.where(F.col("race_year").between(first_year, last_year))
+    if first_year is not None:
+        rows = rows.where(F.col("race_year") >= first_year)
+    if last_year is not None:
+        rows = rows.where(F.col("race_year") <= last_year)
     agg = rows.groupBy(name).agg(
         F.count(F.lit(1)).alias("total_races"),
         F.sum("calculated_points").cast("long").alias("total_points"),

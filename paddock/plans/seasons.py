@@ -178,7 +178,7 @@ def nationality_season_points(race_results: DataFrame) -> DataFrame:
 def driver_age_at_first_win(race_results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each winner's first win (earliest date, then least race id) and age."""
     first = (race_results.where(F.col("position") == 1).groupBy("driver_id")
-             .agg(F.min(F.struct("race_date", "race_id")).alias("w")))
+             .agg(F.min(F.struct(F.col("race_date").isNull(), "race_date", "race_id")).alias("w")))
     joined = first.join(drivers.select("driver_id", "birth_date"), "driver_id", "left")
     w, b = F.col("w.race_date"), F.col("birth_date")
     # whole years completed, truncated toward zero (a date before the birth

@@ -10,7 +10,8 @@ is caught up, which is a no-op once every delivery is recorded.
 from __future__ import annotations
 
 import hashlib
-from pyspark.sql import SparkSession
+
+from pyspark.sql import SparkSession, functions as F
 
 from paddock.feeds import FEED_ORDER
 from paddock.lakehouse import Lakehouse
@@ -22,16 +23,16 @@ _READY: dict[tuple[str, str], Lakehouse] = {}
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the feed files under ``folder`` (their full paths).
+    """A digest of the feed files under ``folder``: path, size and time of the
+    last change of each, so a file replaced in place counts as a change.
 
-    Taken from the file listing the reader already does, with no job: new or
-    rewritten Parquet data arrives in new part files, so a changed input
-    gets a new digest.
+    The files are only listed, and summed up by Spark whatever their number.
     """
-    feeds = TableFeeds(spark, folder)
-    listing = sorted(p for f in FEED_ORDER for p in feeds.feed(f).inputFiles())
-    digest = hashlib.sha256("\n".join([folder] + listing).encode()).hexdigest()
-    return digest[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{folder}/{f}.parquet" for f in FEED_ORDER]))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.sum(one)).first()
+    return hashlib.sha256(repr((folder, *map(str, found))).encode()).hexdigest()[:16]
 
 
 def lakehouse_root(spark: SparkSession, folder: str, purpose: str) -> str:

@@ -5,12 +5,13 @@ A landing folder receives each delivery of a feed as new Parquet files
 each arrival as new data; ``foreachBatch`` applies every delivery of a
 micro-batch, in date order, exactly as the batch load does (same key checks,
 same upsert). Progress is the stream's checkpoint (offsets and commits) plus
-the lakehouse's record of applied deliveries, so a restart resumes after the
-last committed micro-batch, and a micro-batch re-run after a failure skips
-deliveries already recorded.
+the lakehouse's record of what each micro-batch applied, so a restart resumes
+after the last committed micro-batch, and one re-run after a failure skips the
+deliveries that it had applied.
 
-Run the stream with ``availableNow`` once a delivery has fully landed, so a
-delivery is never split across micro-batches.
+A delivery may arrive over several micro-batches: each part is upserted. Where a
+part would have changed which of a delivery's rows for one key stays, the order
+of arrival would decide, so the stream stops instead.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.feeds import FEEDS, LAP_TIMES_TABLE, RACE_BUCKET, TableSpec
+from paddock.feeds import FEEDS, RACE_BUCKET, TableSpec
 from paddock.lakehouse import Lakehouse
 from paddock.operators.upsert import upsert_all
 from paddock.plans.ingest import ingest_keyed
@@ -38,30 +39,47 @@ def _stream_log(feed: str) -> str:
     return f"stream_{feed}"
 
 
-def apply_micro_batch(lake: Lakehouse, feed: str, batch: DataFrame, data_source: str) -> None:
-    """Apply each delivery of a micro-batch in date order, skipping any
-    delivery a previous attempt of this batch already applied."""
+def apply_micro_batch(lake: Lakehouse, feed: str, batch: DataFrame, data_source: str,
+                      micro_batch: str = "") -> None:
+    """Apply each delivery of a micro-batch in date order, skipping those that
+    a previous attempt at the same ``micro_batch`` already applied."""
     spec = FEEDS[feed]
     dates = sorted(r[0] for r in batch.select("file_date").distinct().collect())
     applied = _applied(lake, feed)
     for file_date in dates:
-        if file_date in applied:
+        if (file_date, micro_batch) in applied:
             continue
         rows = batch.where(F.col("file_date") == F.lit(file_date)).drop("file_date")
+        if any(date == file_date for date, _ in applied):
+            _require_same_survivors(lake, feed, rows, file_date)
         ingest_keyed(lake, spec, rows, data_source, file_date)
-        _record(lake, feed, file_date)
+        _record(lake, feed, file_date, micro_batch)
 
 
-def _applied(lake: Lakehouse, feed: str) -> set[str]:
+def _require_same_survivors(lake: Lakehouse, feed: str, rows: DataFrame, file_date: str) -> None:
+    """Fail if a later part of a delivery holds another result for a race and
+    driver that an earlier part has brought."""
+    if feed != "results":
+        return
+    stored = (lake.table(FEEDS[feed].table).read().where(F.col("file_date") == F.lit(file_date))
+              .select("race_id", "driver_id", "result_id"))
+    other = rows.join(stored, (F.col("raceId") == F.col("race_id")) & (F.col("driverId") == F.col("driver_id"))
+                      & (F.col("resultId") != F.col("result_id")))
+    if not other.isEmpty():
+        raise ValueError(f"delivery {file_date} arrived in parts that hold different results for "
+                         "one race and driver; load it whole")
+
+
+def _applied(lake: Lakehouse, feed: str) -> set[tuple[str, str]]:
     path = lake.control_path(_stream_log(feed))
     try:
-        return {r[0] for r in lake.spark.read.parquet(path).select("file_date").collect()}
+        return {tuple(r) for r in lake.spark.read.parquet(path).select("file_date", "micro_batch").collect()}
     except AnalysisException:
         return set()
 
 
-def _record(lake: Lakehouse, feed: str, file_date: str) -> None:
-    df = lake.spark.createDataFrame([(file_date,)], "file_date STRING")
+def _record(lake: Lakehouse, feed: str, file_date: str, micro_batch: str) -> None:
+    df = lake.spark.createDataFrame([(file_date, micro_batch)], "file_date STRING, micro_batch STRING")
     df.write.mode("append").parquet(lake.control_path(_stream_log(feed)))
 
 
@@ -70,7 +88,8 @@ def upsert_stream(lake: Lakehouse, stream: DataFrame, feed: str, checkpoint: str
     """Keep the processed table of a keyed feed current from its stream."""
     lake.create_layers()
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: apply_micro_batch(lake, feed, df, data_source)))
+              .foreachBatch(lambda df, number: apply_micro_batch(
+                  lake, feed, df, data_source, f"{checkpoint}#{number}")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -113,7 +132,3 @@ def running_order_stream(lake: Lakehouse, stream: DataFrame, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def processed_lap_times(lake: Lakehouse) -> DataFrame:
-    return lake.table(LAP_TIMES_TABLE).read()

@@ -5,7 +5,7 @@ Python."""
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.feeds import RACE_RESULTS_TABLE
+from paddock.feeds import DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE
 from paddock.lakehouse import Lakehouse
 from paddock.plans import laps, presentation, reports, seasons
 from paddock.plans.ingest import load_delivery, processed
@@ -33,11 +33,17 @@ def test_delivery_filter_reaches_the_results_scan(lake):
 
 
 def test_season_reads_prune_partitions(lake):
-    rows = lake.table(RACE_RESULTS_TABLE).read().where(F.col("race_year").isin([2020]))
-    plan = plan_of(presentation.driver_standings_of(rows))
+    rows = lake.table(DRIVER_STANDINGS_TABLE).read().where(F.col("race_year").isin([2020]))
+    plan = plan_of(rows)
     assert "PartitionFilters: [isnotnull(race_year" in plan and "race_year" in plan
 
 
+def test_season_filter_reaches_the_race_results_scan(lake):
+    rows = lake.table(RACE_RESULTS_TABLE).read().where(F.col("race_year").isin([2020]))
+    assert "PushedFilters: [IsNotNull(race_year), EqualTo(race_year,2020)" in plan_of(
+        presentation.driver_standings_of(rows))
+
+
 def test_top_k_per_season_is_limited_before_the_shuffle(lake):
     plan = plan_of(laps.fastest_pit_stops_by_season(processed(lake, "pit_stops"),
                                                     processed(lake, "races")))

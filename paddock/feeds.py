@@ -293,3 +293,6 @@ FEEDS: dict[str, FeedSpec] = {
 # Load order of one delivery: dimensions first, then facts.
 FEED_ORDER = ("circuits", "races", "constructors", "drivers",
               "results", "pit_stops", "lap_times", "qualifying")
+
+# Results laid out one folder per race, for jobs that write whole races.
+RESULTS_BY_RACE = TableSpec(PROCESSED, "results", RESULTS, ("result_id", "race_id"), "race_id")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
-                           DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE)
+                           DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
 from paddock.plans import audits, control, laps, presentation, reports, seasons, writes
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
@@ -123,7 +123,7 @@ def load_full_history(spark: SparkSession, folder: str) -> DataFrame:
     de-duplication); returns the rebuilt results table."""
     lake = scratch_lakehouse(spark, folder, "full-history")
     _load_full_history(lake, TableFeeds(spark, folder))
-    return processed(lake, "results")
+    return lake.table(RESULTS_BY_RACE).read()
 
 
 def _fresh(spark: SparkSession, folder: str, purpose: str) -> Lakehouse:
@@ -202,6 +202,20 @@ def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
                                    ("results", "races", "circuits", "drivers", "constructors")))
 
 
+def classification_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.classification_check(_processed(spark, folder, "results"),
+                                       _processed(spark, folder, "lap_times"))
+
+
+def season_points_scale_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.season_points_scale_audit(_processed(spark, folder, "results"),
+                                            _processed(spark, folder, "races"))
+
+
+def driver_nationality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.driver_nationality_drift(TableFeeds(spark, folder).feed("drivers"))
+
+
 def delivery_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.delivery_quality_report(TableFeeds(spark, folder))
 
@@ -250,6 +264,16 @@ def stints(spark: SparkSession, folder: str) -> DataFrame:
                        _processed(spark, folder, "pit_stops"))
 
 
+def pit_stop_lap_loss(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pit_stop_lap_loss(_processed(spark, folder, "pit_stops"),
+                                  _processed(spark, folder, "lap_times"))
+
+
+def overtakes_per_driver(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.overtakes_per_driver(_processed(spark, folder, "lap_times"),
+                                     _processed(spark, folder, "pit_stops"))
+
+
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     return laps.circuit_lap_records(_processed(spark, folder, "lap_times"),
                                     _processed(spark, folder, "races"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import feeds
@@ -90,28 +90,88 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
             .select("result_id", "race_id", "driver_id", "constructor_id", "missing"))
 
 
+def classification_check(results: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Stored results that disagree with the lap times of their race: laps
+    driven, total time or finishing place (most laps first, then least time).
+
+    Races without stored laps are left out. ``failed`` lists the failed checks.
+    """
+    ms = F.col("milliseconds")
+    driven = lap_times.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("lap_rows"),
+        F.when(F.count(ms) == F.count(F.lit(1)), F.sum(ms)).cast("long").alias("lap_ms"))
+    rows = (results.select("result_id", "race_id", "driver_id", "position", "laps", "milliseconds")
+            .join(driven.select("race_id").distinct(), "race_id", "left_semi")
+            .join(driven, ["race_id", "driver_id"], "left")
+            .withColumn("lap_rows", F.coalesce("lap_rows", F.lit(0).cast("long"))))
+    classified = F.col("position").isNotNull()
+    # unclassified cars sort last, so they never push a classified one back
+    place = F.rank().over(Window.partitionBy("race_id").orderBy(
+        classified.desc(), F.col("lap_rows").desc(), F.col("lap_ms").asc_nulls_last()))
+    placed = rows.withColumn("computed_position", F.when(classified, place))
+    failed = F.concat_ws(
+        ",",
+        F.when(~F.col("laps").eqNullSafe(F.col("lap_rows")), F.lit("laps")),
+        F.when(ms.isNotNull() & ~ms.eqNullSafe(F.col("lap_ms")), F.lit("time")),
+        F.when(F.col("position") != F.col("computed_position"), F.lit("position")))
+    return placed.withColumn("failed", failed).where(F.col("failed") != "").select(
+        "result_id", "race_id", "driver_id", "position", "computed_position", "lap_rows",
+        "lap_ms", "failed")
+
+
+def season_points_scale_audit(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The points each finishing place earned per season, in how many races,
+    and their ratio to the place's usual points (0.5 for a halved race)."""
+    scored = (results.where(F.col("position").isNotNull() & F.col("points").isNotNull())
+              .join(races.select("race_id", "race_year"), "race_id")
+              .groupBy("race_year", "position", "points")
+              .agg(F.countDistinct("race_id").alias("races")))
+    usual = F.max(F.struct("races", "points")).over(
+        Window.partitionBy("race_year", "position"))["points"]
+    return scored.withColumn("usual_points", usual).withColumn(
+        "ratio", F.try_divide("points", "usual_points"))
+
+
+def driver_nationality_drift(drivers: DataFrame) -> DataFrame:
+    """Changes of a driver's nationality text from one delivery to the next that
+    lists the driver, and whether only case or white space changed. Where a
+    delivery gives several texts, the least counts."""
+    listed = drivers.groupBy(F.col("driverId").alias("driver_id"), "file_date").agg(
+        F.min("nationality").alias("new_nationality"))
+    order = Window.partitionBy("driver_id").orderBy("file_date")
+    pairs = listed.select(
+        "*", F.lag("file_date").over(order).alias("previous_file_date"),
+        F.lag("new_nationality").over(order).alias("old_nationality"))
+
+    def plain(name: str):
+        return F.lower(F.regexp_replace(name, r"(?U)\s+", ""))
+
+    return (pairs.where(F.col("previous_file_date").isNotNull()
+                        & ~F.col("old_nationality").eqNullSafe(F.col("new_nationality")))
+            .select("driver_id", "file_date", "previous_file_date", "old_nationality",
+                    "new_nationality",
+                    F.coalesce(plain("old_nationality") == plain("new_nationality"), F.lit(False))
+                    .alias("format_only")))
+
+
 def delivery_profile(feed: str, rows: DataFrame) -> DataFrame:
     """Rows, repeated rows, NULL-key rows and conflicting keys per delivery.
 
-    One aggregation over all columns gives each distinct row with its
-    multiplicity (pre-aggregated per task, so heavy repetition shrinks
-    before the shuffle); every figure is derived from that.
+    The feed is read once: its rows are counted per distinct row, those per
+    key, and those per delivery. Each step pre-aggregates per task, so heavy
+    repetition shrinks before it is shuffled.
     """
     key = PROFILE_KEYS[feed]
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_date = distinct.groupBy("file_date").agg(
+    no_key = keys.any_null(key)
+    per_key = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("file_date", *key)
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions")))
+    return per_key.groupBy("file_date").agg(
+        F.lit(feed).alias("table_name"),
         F.sum("n").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(keys.any_null(key), F.col("n"))), F.lit(0)).alias("null_key_rows"))
-    conflicts = (distinct.where(~keys.any_null(key)).groupBy("file_date", *key)
-                 .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
-                 .groupBy("file_date").agg(F.count(F.lit(1)).alias("conflicting_keys")))
-    return (per_date.join(conflicts, "file_date", "left")
-            .select("file_date", F.lit(feed).alias("table_name"),
-                    F.col("row_count").cast("long").alias("row_count"),
-                    (F.col("row_count") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-                    F.col("null_key_rows").cast("long").alias("null_key_rows"),
-                    F.coalesce(F.col("conflicting_keys"), F.lit(0)).alias("conflicting_keys")))
+        (F.sum("n") - F.sum("versions")).alias("repeated_rows"),
+        F.sum(F.when(no_key, F.col("n")).otherwise(0)).alias("null_key_rows"),
+        F.count_if(~no_key & (F.col("versions") > 1)).alias("conflicting_keys"))
 
 
 def delivery_quality_report(source) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock import feeds
-from paddock.feeds import FEED_ORDER, FEEDS, FeedSpec
+from paddock.feeds import FEED_ORDER, FEEDS, RESULTS_BY_RACE, FeedSpec
 from paddock.functions.columns import ingestion_stamp, lineage_columns
 from paddock.lakehouse import Lakehouse, Table
 from paddock.schemas import schema
@@ -131,7 +131,8 @@ def load_full_history(lake: Lakehouse, source, data_source: str = "feed") -> lis
 
     Dimensions come from the latest delivery; keyed feeds keep every row of
     every delivery, with no de-duplication, key check or upsert, each row
-    tagged with its own delivery. All tables are overwritten whole.
+    tagged with its own delivery. All tables are overwritten whole; results
+    get one folder per race.
     """
     lake.create_layers()
     latest = source.deliveries()[-1]
@@ -143,8 +144,9 @@ def load_full_history(lake: Lakehouse, source, data_source: str = "feed") -> lis
                                            data_source, latest))
             continue
         projected = spec.project(source.feed(feed)).withColumn("data_source", F.lit(data_source))
-        projected = ingestion_stamp(projected).select(*spec.table.columns)
-        table = lake.table(spec.table)
+        stored = RESULTS_BY_RACE if feed == "results" else spec.table
+        projected = ingestion_stamp(projected).select(*stored.columns)
+        table = lake.table(stored)
         table.overwrite(projected)
         n = table.count()
         reports.append(LoadReport(latest, spec.table.name, n, n))

@@ -133,6 +133,48 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_ms")))
 
 
+def pit_stop_lap_loss(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """What each stop cost: the lap with the stop less the car's median lap in
+    that race. NULL where that lap has no time; several stops on one lap each
+    show the whole loss of the lap."""
+    stops = pit_stops.select(*CAR, "stop", "lap")
+    laps = lap_times.select(*CAR, "lap", F.col("milliseconds").alias("lap_ms"))
+    return (stops.join(laps, [*CAR, "lap"], "left").join(median_lap_time(lap_times), CAR, "left")
+            .select(*CAR, "stop", "lap", "lap_ms", "median_ms",
+                    (F.col("lap_ms") - F.col("median_ms")).alias("loss_ms")))
+
+
+def overtakes_per_driver(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Cars each driver overtook on track, and cars that overtook them.
+
+    A car is compared with others on a lap only if its position is known there
+    and on the lap before, and it stopped on neither. The cars of one lap of a
+    race (one row each) are compared in place, so no pairs become rows.
+    """
+    stops = (pit_stops.where(F.col("lap").isNotNull()).select(*CAR, "lap").distinct()
+             .withColumn("stopped", F.lit(True)))
+    by_lap = Window.partitionBy(*CAR).orderBy("lap")
+    laps = (lap_times.select(*CAR, "lap", "position").join(stops, [*CAR, "lap"], "left")
+            .select(*CAR, "lap", F.when(F.col("stopped").isNull(), F.col("position")).alias("now"))
+            .select("*", F.when(F.lag("lap").over(by_lap) == F.col("lap") - 1,
+                                F.lag("now").over(by_lap)).alias("before")))
+    fair = F.col("now").isNotNull() & F.col("before").isNotNull()
+    car = F.struct("driver_id", F.when(fair, F.col("before")).alias("before"),
+                   F.when(fair, F.col("now")).alias("now"))
+
+    def passed(ahead, behind):
+        """``behind`` on the lap before, in front of ``ahead`` now."""
+        return (behind["before"] > ahead["before"]) & (behind["now"] < ahead["now"])
+
+    counted = F.transform("cars", lambda a: F.struct(
+        a["driver_id"].alias("driver_id"),
+        F.size(F.filter("cars", lambda b: passed(b, a))).alias("made"),
+        F.size(F.filter("cars", lambda b: passed(a, b))).alias("suffered")))
+    return (laps.groupBy("race_id", "lap").agg(F.collect_list(car).alias("cars"))
+            .select("race_id", F.inline(counted))
+            .groupBy(*CAR).agg(F.sum("made").alias("made"), F.sum("suffered").alias("suffered")))
+
+
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """The least lap time ever set at each circuit and every lap that set it."""
     laps = (lap_times.where(F.col("milliseconds").isNotNull())

@@ -43,12 +43,19 @@ def dominance(scored: DataFrame, name: str, min_races: int,
 def ranked(scored: DataFrame, name: str, min_races: int, rank_name: str) -> DataFrame:
     """``dominance`` plus the rank by average points (ties share, gaps follow).
 
-    The rank is taken after aggregation and the minimum, over one row per
-    competitor, so its single ordering runs on already-small input.
+    Competitors are ranked within bands of a tenth of a point, and each band
+    starts after those above it. Scores run from 1 to 10, so there are under a
+    hundred bands, and no task orders all competitors.
     """
-    groups = dominance_groups(scored, name, min_races)
-    rank = F.rank().over(Window.orderBy(F.col("avg_points").desc()))
-    return groups.withColumn(rank_name, rank).orderBy(F.col("total_points").desc())
+    groups = dominance_groups(scored, name, min_races).withColumn(
+        "band", F.floor(F.col("avg_points") * 10))
+    above = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = groups.groupBy("band").agg(F.count(F.lit(1)).alias("size")).select(
+        "band", F.coalesce(F.sum("size").over(above), F.lit(0)).alias("ahead"))
+    within = F.rank().over(Window.partitionBy("band").orderBy(F.col("avg_points").desc()))
+    return (groups.withColumn("within", within).join(bands, "band")
+            .withColumn(rank_name, (F.col("ahead") + F.col("within")).cast("int"))
+            .drop("band", "within", "ahead").orderBy(F.col("total_points").desc()))
 
 
 def dominant_drivers(scored: DataFrame, min_races: int = 50) -> DataFrame:

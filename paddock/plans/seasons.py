@@ -77,38 +77,25 @@ def championship_progression(race_results: DataFrame) -> DataFrame:
 def championship_leader_by_race(race_results: DataFrame) -> DataFrame:
     """The championship leader(s) after every race of each season.
 
-    Points are never negative (checked in the plan: a negative value fails
-    the query), so every driver's total only grows and the leading total
-    after race R is the running maximum of per-race best totals. A driver
-    leads at R exactly when it reached that total at a race of the same
-    leading-total stretch no later than R; each such driver is expanded over
-    the rest of its stretch, so no race is paired with drivers who do not
-    lead it.
+    A driver's total stands until the driver's next race, so it is carried over
+    the races in between; a season's races are few, which bounds the rows this
+    adds. Totals may also fall, where points are taken away.
     """
-    checked = race_results.select(
-        "race_year", "race_id", "race_date", "driver_id",
-        F.when(F.assert_true(F.coalesce(F.col("points"), F.lit(0.0)) >= 0,
-                             F.lit("negative points")).isNull(),
-               F.col("points")).alias("points"))
-    prog = championship_progression(checked)
-    races = prog.select("race_year", "race_id", "race_date").distinct()
-    season_order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
-    best = prog.groupBy("race_year", "race_id").agg(F.max("points_to_date").alias("race_best"))
-    running = (races.join(best, ["race_year", "race_id"])
-               .withColumn("seq", F.row_number().over(season_order))
-               .withColumn("lead", F.max("race_best").over(
-                   season_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    # stretches of consecutive races sharing one leading total
-    stretch_end = running.groupBy("race_year", "lead").agg(F.max("seq").alias("last_seq"))
-    hits = (prog.join(running.select("race_year", "race_id", "seq", "lead"),
-                      ["race_year", "race_id"])
-            .where(F.col("points_to_date") == F.col("lead"))
-            .groupBy("race_year", "lead", "driver_id").agg(F.min("seq").alias("first_seq")))
-    spans = hits.join(stretch_end, ["race_year", "lead"]).select(
-        "race_year", "driver_id", "lead",
-        F.explode(F.sequence("first_seq", "last_seq")).alias("seq"))
-    return spans.join(running.select("race_year", "seq", "race_id"), ["race_year", "seq"]).select(
-        "race_year", "race_id", "driver_id", F.col("lead").alias("points_to_date"))
+    totals = championship_progression(race_results)
+    calendar = totals.select("race_year", "race_id", "race_date").distinct().select(
+        "race_year", "race_id",
+        F.row_number().over(Window.partitionBy("race_year").orderBy("race_date", "race_id")).alias("seq"),
+        F.count(F.lit(1)).over(Window.partitionBy("race_year")).cast("int").alias("last_seq"))
+    following = F.lead("seq").over(Window.partitionBy("race_year", "driver_id").orderBy("seq"))
+    carried = (totals.join(calendar, ["race_year", "race_id"])
+               .select("race_year", "driver_id", "points_to_date", "seq",
+                       F.coalesce(following - 1, "last_seq").alias("until"))
+               .select("race_year", "driver_id", "points_to_date",
+                       F.explode(F.sequence("seq", "until")).alias("seq")))
+    best = carried.groupBy("race_year", "seq").agg(F.max("points_to_date").alias("points_to_date"))
+    leaders = carried.join(best, ["race_year", "seq", "points_to_date"])
+    return leaders.join(calendar, ["race_year", "seq"]).select(
+        "race_year", "race_id", "driver_id", "points_to_date")
 
 
 def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:

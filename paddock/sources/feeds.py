@@ -60,6 +60,9 @@ class DatedFolders:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def path(self, feed: str, file_date: str) -> str:
+        return f"{self.root}/{file_date}/{FEEDS[feed].file_name}"
+
     def delivery(self, feed: str, file_date: str) -> DataFrame:
         return read_landing(self.spark, FEEDS[feed], f"{self.root}/{file_date}")
 

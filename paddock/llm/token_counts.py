@@ -62,10 +62,17 @@ class WordCounter:
         return done
 
 
+#: Lower case of letters where ``str.lower`` differs: a capital sigma may become
+#: a final one, and Unicode 16 added two capitals.
+LOWER = {"Σ": "σ", "\ua7cb": "\u0264", "\ua7dc": "\u019b"}
+
+
 def normalise(text: str) -> str:
-    """Composed characters in lower case, each letter by itself (a capital
-    sigma never becomes a final one)."""
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    """Composed characters in lower case, each letter by itself."""
+    text = unicodedata.normalize("NFC", text)
+    for capital, small in LOWER.items():
+        text = text.replace(capital, small)
+    return text.lower()
 
 
 def token_counts(spark: SparkSession, path: str):

@@ -24,6 +24,7 @@ import pandas as pd
 import regex
 from pyspark.sql import SparkSession, functions as F
 
+from paddock.llm.characters import split_words
 from paddock.llm.tokenizer_files import Memo, Vocabulary, parse, spelled_bytes
 
 #: How a text is split into words; each keeps the space before it.
@@ -148,7 +149,7 @@ def encoder(spark: SparkSession, path: str):
             parts = special.split(text or "") if special else [text or ""]
             return b"".join(
                 vocabulary.special[part].to_bytes(4, "little") if i % 2
-                else b"".join(map(packed.__getitem__, WORD.findall(part)))
+                else b"".join(map(packed.__getitem__, split_words(WORD, part)))
                 for i, part in enumerate(parts))
 
         for batch in batches:

@@ -7,7 +7,6 @@ The count is the number of first symbols less the number of merges.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -15,6 +14,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from paddock.llm.characters import compose_and_lower, split_words
 from paddock.llm.tokenizer_files import Memo, Vocabulary, parse, spelled_bytes
 
 #: How a text is split into words, once it is in lower case.
@@ -62,19 +62,6 @@ class WordCounter:
         return done
 
 
-#: Lower case of letters where ``str.lower`` differs: a capital sigma may become
-#: a final one, and Unicode 16 added two capitals.
-LOWER = {"Σ": "σ", "\ua7cb": "\u0264", "\ua7dc": "\u019b"}
-
-
-def normalise(text: str) -> str:
-    """Composed characters in lower case, each letter by itself."""
-    text = unicodedata.normalize("NFC", text)
-    for capital, small in LOWER.items():
-        text = text.replace(capital, small)
-    return text.lower()
-
-
 def token_counts(spark: SparkSession, path: str):
     """A function that turns a column of texts into their token counts under
     the vocabulary at ``path``. Null and empty texts have none; the
@@ -91,7 +78,7 @@ def token_counts(spark: SparkSession, path: str):
         def of_text(text: str | None) -> int:
             parts = special.split(text or "") if special else [text or ""]
             return len(parts) // 2 + sum(
-                sum(map(of_word, WORD.findall(normalise(part)))) for part in parts[::2])
+                sum(map(of_word, split_words(WORD, compose_and_lower(part)))) for part in parts[::2])
 
         for batch in batches:
             yield pd.Series(map(of_text, batch), dtype="int64", index=batch.index)

@@ -18,6 +18,8 @@ def texts(spark, documents):
     made = ["".join(rng.choice("ab thein.'\n sè中0Σ\x1c\x85") for _ in range(rng.randint(1, 60)))
             for _ in range(400)]
     made += ["a" * 300, "<|endoftext|>a<|startoftext|><|endoftext|>", "it's I'LL 'S", "aꟋa Ƛ", "½ Ⅳ ٣ é"]
+    # letters, marks and capitals newer than the library's tables
+    made += ["■\U00019061", "a\U00019061b 1\U00011de0", "ุุ᫈ e᫈́", "\U00016eb8냴 Ꟛ"]
     return documents.select("doc_id", "text", "n_words").unionByName(spark.createDataFrame(
         [(1000 + i, t, 0) for i, t in enumerate(made)], "doc_id long, text string, n_words int"))
 

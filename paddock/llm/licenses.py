@@ -19,6 +19,8 @@ from paddock.llm.license_templates import NOTICES, TEXTS
 
 #: Least cosine with a template; plain prose stays below 0.3.
 LEAST = 0.6
+#: Tasks over which the folders below one directory are spread.
+SPREAD = 16
 #: Names of files that state the licence of their directory.
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^copyright"
 
@@ -123,7 +125,10 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
                  F.sequence(F.lit(0), F.size(parts)),
                  lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("above"))
              .distinct())
-    inherited = (above.join(licensed, "above").groupBy("folder")
+    # every folder lies below the root: no task may get all that share an ancestor
+    above = above.withColumn("part", F.pmod(F.xxhash64("folder"), F.lit(SPREAD)).cast("int"))
+    licensed = licensed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    inherited = (above.join(licensed, ["above", "part"]).groupBy("folder")
                  .agg(F.max(F.struct(F.length("above").alias("depth"), "above", "stated")).alias("from")))
     stated = F.col("own.license").isNotNull()
     return found.join(inherited, "folder", "left").select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, control, laps, presentation, reports, seasons, writes
+from paddock.plans import audits, control, history, laps, presentation, reports, seasons, writes
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.warehouse import current_state, lakehouse_root, scratch_lakehouse
 from paddock.sources.feeds import TableFeeds
@@ -216,6 +216,11 @@ def driver_nationality_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.driver_nationality_drift(TableFeeds(spark, folder).feed("drivers"))
 
 
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each circuit, team, race and driver, with its dates."""
+    return history.write_history(TableFeeds(spark, folder), _fresh(spark, folder, "history").root)
+
+
 def delivery_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.delivery_quality_report(TableFeeds(spark, folder))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, control, history, laps, presentation, reports, seasons, writes
+from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, seasons, writes
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.warehouse import current_state, lakehouse_root, scratch_lakehouse
 from paddock.sources.feeds import TableFeeds
@@ -84,6 +84,12 @@ def load_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return audits.load_log(_state(spark, folder))
 
 
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery loaded although some rows are bad: those are set aside
+    with a reason; rows loaded and set aside per delivery and table."""
+    return quarantine.load_all(_fresh(spark, folder, "quarantine"), TableFeeds(spark, folder))
+
+
 def catch_up_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The record of applied deliveries after catching up (file_date, seq)."""
     return control.read_log(_state(spark, folder), "applied_deliveries").select(

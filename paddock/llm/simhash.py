@@ -79,7 +79,8 @@ def _spanning(left: np.ndarray, bits: int) -> list[dict[str, int]]:
         root, left = int(left[0]), left[1:]
         todo = [root]
         while todo and len(left):
-            near = np.bitwise_count(left ^ np.int64(todo.pop())) <= bits
+            # of a signed number, the bits of its absolute value would be counted
+            near = np.bitwise_count((left ^ np.int64(todo.pop())).view(np.uint64)) <= bits
             todo += left[near].tolist()
             links += [{"a": int(x), "b": root} for x in left[near]]
             left = left[~near]

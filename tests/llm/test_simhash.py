@@ -51,6 +51,19 @@ def test_two_fingerprints_share_a_bucket_whichever_bits_differ(spark):
         assert {x: found.get(x, x) for x in chain} == expected
 
 
+def test_fingerprints_that_differ_in_the_top_bit_are_near_or_not_like_others(spark):
+    top = -1 << 63
+    base = [0x0123456789ABCDEF, 0x3C5A96E10F7842D1, 0x5AA5C33C96690FF0, 0x2B1D7F0046E8933A, 0x71E2084DB5AC6F17]
+    apart = [top, top | 1, top | 1 << 61 | 1 << 20, top | 1 << 61 | 1 << 36 | 1 << 10, -1 << 54]
+    values = [*base, *(b ^ d for b, d in zip(base, apart))]
+    prints = spark.createDataFrame([(x,) for x in values], "print long")
+    expected = brute_groups(values)
+    assert len(set(expected.values())) == 6  # four near pairs, and two that differ in ten bits
+    for bucket in (4096, 1):
+        found = {r.a: r.b for r in components(near_links(prints, bucket)).collect()}
+        assert {x: found.get(x, x) for x in values} == expected
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = first_of_each(documents, near_duplicates(documents))
     ids = sorted(r.doc_id for r in kept.collect())

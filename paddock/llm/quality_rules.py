@@ -6,9 +6,12 @@ boilerplate when the documents of its host that hold it number more than
 ``min_documents`` and more than ``host_share`` of the host's documents. Such
 lines are removed, and a document that they nearly filled is rejected.
 
-Copies of a document are one document here: documents are told apart by their
-longest line, so a text republished a thousand times, word for word or with
-small edits, doesn't turn its own prose into boilerplate.
+Copies of a document are one document here, so a text republished a thousand
+times doesn't turn its own prose into boilerplate. The holders of a line are told
+apart by their longest other lines: by the longest, the second and the third, and
+the one that tells most of them apart counts. So neither the line itself nor a
+second notice beside it makes pages with a few words of their own look alike,
+while copies of a longer text stay one document though a word was added to each.
 """
 
 from __future__ import annotations
@@ -16,15 +19,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nlargest
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from xxhash import xxh64_intdigest
 
 from paddock.llm.text import row_key, settled
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
+#: Other lines that the holders of a line are told apart by.
+OTHERS = 3
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -84,7 +90,7 @@ def line_key(host: str | None, line: bytes) -> int:
     return xxh64_intdigest(f"{host or ''}\n".encode("utf-8", "surrogatepass") + plain) - (1 << 63)
 
 
-LINES = T.StructType([T.StructField("looks", T.LongType()),
+LINES = T.StructType([T.StructField("longest", T.ArrayType(T.LongType())),
                       T.StructField("keys", T.ArrayType(T.LongType())),
                       T.StructField("words", T.ArrayType(T.LongType()))])
 
@@ -92,16 +98,20 @@ LINES = T.StructType([T.StructField("looks", T.LongType()),
 @F.pandas_udf(LINES)
 def lines_of(texts: pd.Series, hosts: pd.Series) -> pd.DataFrame:
     """Keys of a document's lines and the words that each has in all, and the
-    key of the longest line, by which documents are told apart."""
+    keys of the longest lines, by which documents are told apart."""
     rows = []
     for text, host in zip(texts, hosts):
         lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
         words: Counter = Counter()
+        lengths: dict[int, int] = {}
         for line in lines:
             if n := len(line.split()):
-                words[line_key(host, line)] += n
-        rows.append((line_key(None, max(lines, key=len)), list(words), list(words.values())))
-    return pd.DataFrame(rows, columns=["looks", "keys", "words"])
+                key = line_key(host, line)
+                words[key] += n
+                lengths[key] = len(line)
+        longest = nlargest(OTHERS + 1, lengths, key=lambda k: (lengths[k], k))
+        rows.append((longest, list(words), list(words.values())))
+    return pd.DataFrame(rows, columns=["longest", "keys", "words"])
 
 
 @F.pandas_udf(T.StringType())
@@ -122,16 +132,26 @@ def _lines(docs: DataFrame, text: str, host: str) -> DataFrame:
     found = docs.select(*row_key(text_column=text), F.col(host).alias("host"),
                         lines_of(F.col(text), F.col(host)).alias("lines"))
     return settled(found.select(
-        "key_id", "key_text", "host", "lines.looks",
+        "key_id", "key_text", "host", "lines.longest",
         F.inline(F.arrays_zip("lines.keys", "lines.words")).alias("line_key", "words")))
 
 
+def _told_apart(longest: Column) -> Column:
+    """How many documents differ in the first, second or third of these lines,
+    whichever tells most apart."""
+    return F.greatest(*(F.count_distinct(F.get(longest, F.lit(i))) for i in range(OTHERS)))
+
+
 def boilerplate(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``line_key`` of every line above the limits of its host."""
-    hosts = lines.select("host", "looks").distinct().groupBy("host").agg(
-        F.count("*").alias("documents"))
-    holders = lines.select("host", "line_key", "looks").distinct().groupBy(
-        "host", "line_key").agg(F.count("*").alias("holders"))
+    hosts = (lines.select("host", "longest").distinct().groupBy("host")
+             .agg(_told_apart(F.col("longest")).alias("documents")))
+    often = settled(lines.groupBy("line_key").agg(F.count("*").alias("n"))
+                    .where(F.col("n") > rules.min_documents).select("line_key"))
+    others = F.array_remove("longest", F.col("line_key"))
+    holders = (lines.join(often, "line_key").select("host", "line_key", others.alias("others"))
+               .distinct().groupBy("host", "line_key")
+               .agg(_told_apart(F.col("others")).alias("holders")))
     above = holders.where(F.col("holders") > rules.min_documents).alias("a")
     return (above.join(hosts.alias("h"), F.col("a.host").eqNullSafe(F.col("h.host")))
             .where(F.col("holders") > rules.host_share * F.col("documents"))

@@ -50,3 +50,24 @@ def test_lines_that_many_documents_of_a_host_share_go(spark):
     assert not got[100].kept and not got[100].base_failed
     assert got[101].boiler_lines is None  # another host
     assert all(got[200 + i].kept and got[200 + i].boiler_words == 0 for i in range(20))
+
+
+def test_notices_longer_than_what_else_is_on_a_page_go(spark):
+    notice = "all that stands here may be read by anyone who has agreed to the terms of this house"
+    second = "write to the keeper of these pages if you have found a mistake in any of them"
+    prose = ["the river rose in the night and took the lower bridge with it before anyone woke",
+             "by noon the miller had tied two boats together and charged a penny for a crossing",
+             "nobody paid him twice for the water fell again on the evening of the same day",
+             "the bridge was built anew in spring and the boats rotted on the bank"]
+    rows = [(i, f"{notice}\nitem {i}", "one") for i in range(60)]
+    rows += [(100 + i, f"{notice}\nitem {i}\n{second}", "two") for i in range(60)]
+    rows += [(200 + i, "\n".join([*prose, f"copy {i}"]), "copies") for i in range(60)]
+    rows += [(300 + i, notice, "alone") for i in range(60)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                   Rules(min_documents=50))
+    got = {r.doc_id: r for r in without_boilerplate(judged).collect()}
+    for i in range(60):
+        assert not got[i].kept and got[i].text == f"item {i}"
+        assert not got[100 + i].kept and got[100 + i].text == f"item {i}"
+        assert got[200 + i].kept and got[200 + i].boiler_words == 0
+        assert got[300 + i].kept

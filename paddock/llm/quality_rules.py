@@ -2,9 +2,10 @@
 one host share.
 
 Menus, notices and licence lines repeat across the pages of a host. A line is
-boilerplate when the documents of its host that hold it number more than
-``min_documents`` and more than ``host_share`` of the host's documents. Such
-lines are removed, and a document that they nearly filled is rejected.
+boilerplate when more than ``host_share`` of its host's documents hold it; in a
+small host, where one or two documents are such a share, they must also number
+more than ``min_documents``. Such lines are removed, and a document that they
+nearly filled is rejected.
 
 Copies of a document are one document here, so a text republished a thousand
 times doesn't turn its own prose into boilerplate. The holders of a line are told
@@ -41,7 +42,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_documents: int = 50
+    min_documents: int = 3
     host_share: float = 0.01
 
 

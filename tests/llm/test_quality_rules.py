@@ -71,3 +71,13 @@ def test_notices_longer_than_what_else_is_on_a_page_go(spark):
         assert not got[100 + i].kept and got[100 + i].text == f"item {i}"
         assert got[200 + i].kept and got[200 + i].boiler_words == 0
         assert got[300 + i].kept
+
+
+def test_a_menu_on_all_pages_of_a_small_host_goes(spark):
+    body = " ".join(f"word{{0}}{c}" for c in "abcdefghijkl")
+    rows = [(i, "home about contact\n" + body.format(i), "small") for i in range(8)]
+    rows += [(100 + i, body.format(100 + i) + "\nseen by two" * (i < 2), "other") for i in range(8)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for row in without_boilerplate(judged).collect():
+        assert row.kept and row.boiler_words == (3 if row.doc_id < 100 else 0)
+        assert "home" not in row.text

@@ -1,39 +1,53 @@
 """Texts that licences are recognised by."""
 
+#: The name of the notice that grants nothing.
+RESERVED = "all-rights-reserved"
+
 #: Notices as they stand in files, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in "
         "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
-        "specific language governing permissions and limitations under the License.",
-        "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "SPDX-License-Identifier: MIT"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.",
-                     "SPDX-License-Identifier: BSD-3-Clause"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version 3 "
-        "of the License, or (at your option) any later version.",
-        "SPDX-License-Identifier: GPL-3.0"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                     "International License."],
-    "all-rights-reserved": ["All rights reserved."],
+        "specific language governing permissions and limitations under the License."],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license."],
+    "MPL-2.0": ["Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-1.0": ["This program is made available under the terms of the Eclipse Public License v1.0."],
+    "EPL-2.0": ["This program is made available under the terms of the Eclipse Public License 2.0."],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "CC0 1.0 Universal Public Domain Dedication."],
+    RESERVED: ["All rights reserved."],
 }
 
+for _short, _name, _versions in [
+        ("GPL", "GNU General Public License",
+         {"1.0": "February 1989", "2.0": "June 1991", "3.0": "29 June 2007"}),
+        ("LGPL", "GNU Lesser General Public License",
+         {"2.0": "June 1991", "2.1": "February 1999", "3.0": "29 June 2007"}),
+        ("AGPL", "GNU Affero General Public License", {"3.0": "19 November 2007"})]:
+    for _version, _date in _versions.items():
+        _number = _version.removesuffix(".0")
+        NOTICES[f"{_short}-{_version}"] = [
+            f"{_name} Version {_number}, {_date}",
+            f"This work is licensed under the {_name}, version {_number}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of "
+            f"the {_name} as published by the Free Software Foundation, either version {_number} of the "
+            "License, or (at your option) any later version."]
+
+for _short, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version in ["2.0", "2.5", "3.0", "4.0"]:
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"Licensed under CC {_short} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} International License."]
+
 #: Whole licence texts.
 TEXTS = {
     "MIT": [
@@ -55,6 +69,13 @@ TEXTS = {
         "notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL "
         "WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY "
         "AND FITNESS."],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain "
+        "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution."],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met: 1. Redistributions of source code must retain "
@@ -64,6 +85,18 @@ TEXTS = {
         "with the distribution. 3. Neither the name of the copyright holder nor the names of its "
         "contributors may be used to endorse or promote products derived from this software without "
         "specific prior written permission."],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL "
+        "WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY "
+        "AND FITNESS."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will "
+        "the authors be held liable for any damages arising from the use of this software. Permission is "
+        "granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of "
+        "this software must not be misrepresented; 2. Altered source versions must be plainly marked as "
+        "such; 3. This notice may not be removed or altered from any source distribution."],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain. Anyone is free to "
         "copy, modify, publish, use, compile, sell, or distribute this software, either in source code "

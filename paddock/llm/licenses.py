@@ -2,7 +2,9 @@
 file of the nearest directory above it.
 
 A notice is a line or paragraph that mentions a licence term, or a licence file
-as a whole. It is compared with templates by the cosine of sparse TF-IDF vectors.
+as a whole. It is compared with templates by the cosine of sparse TF-IDF vectors,
+among those whose licence has the name and version that the notice states. An SPDX
+identifier is taken at its word.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from paddock.llm.license_templates import NOTICES, TEXTS
+from paddock.llm.license_templates import NOTICES, RESERVED, TEXTS
 
 #: Least cosine with a template; plain prose stays below 0.3.
 LEAST = 0.6
@@ -27,10 +29,20 @@ LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^copyright"
 _TERM = re.compile(r"licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
                    r"|spdx|creative commons|\bcc[ -]by|\bcc0", re.I)
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)")
+_VERSION = re.compile(r"-(\d+\.\d+)$")
+#: The older name of the Lesser GPL.
+_LIBRARY = re.compile(r"library(?=\W+general\W+public)")
+#: The clause that the BSD licence of two clauses lacks.
+_ENDORSE = re.compile(r"endorse\W+or\W+promote", re.I)
+#: Words that name a licence: a notice must have those of its template.
+_NAMES = {"apache", "mit", "bsd", "mozilla", "eclipse", "gnu", "commons", "cc", "cc0"}
+#: Words that make another licence of a name: a notice has just those of its template.
+_KINDS = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "sa", "nc", "nd"}
 
 
 def words(text: str) -> Counter:
-    return Counter(_WORD.findall(text.lower()))
+    return Counter(_WORD.findall(_LIBRARY.sub("lesser", text.lower())))
 
 
 class Templates:
@@ -39,6 +51,7 @@ class Templates:
     def __init__(self):
         known = [(name, words(t)) for group in (NOTICES, TEXTS)
                  for name, texts in group.items() for t in texts]
+        self.marks = [self.marks_of(name, counts) for name, counts in known]
         found_in = Counter(w for _, counts in known for w in counts)
         self.names = [name for name, _ in known]
         self.weight = {w: 1 + math.log((1 + len(known)) / (1 + n)) for w, n in found_in.items()}
@@ -48,6 +61,18 @@ class Templates:
             for w, x in self.vector(counts).items():
                 self.index.setdefault(w, []).append((i, x))
 
+    @staticmethod
+    def marks_of(name: str, counts: Counter) -> tuple[set[str], set[str], set[str]]:
+        """Names, kinds and spellings of the version that a notice must have."""
+        version = _VERSION.search(name)
+        return (_NAMES & counts.keys(), _KINDS & counts.keys(),
+                {version[1], version[1].removesuffix(".0")} if version else set())
+
+    def agrees(self, i: int, counts: Counter) -> bool:
+        names, kinds, versions = self.marks[i]
+        return (names <= counts.keys() and (not names or kinds == _KINDS & counts.keys())
+                and (not versions or not versions.isdisjoint(counts)))
+
     def vector(self, counts: Counter) -> dict[str, float]:
         weights = {w: (1 + math.log(n)) * self.weight.get(w, self.unknown) for w, n in counts.items()}
         length = math.sqrt(sum(x * x for x in weights.values()))
@@ -55,11 +80,13 @@ class Templates:
 
     def nearest(self, text: str) -> tuple[float, str]:
         """Highest cosine and its licence; the first by name of equal ones."""
+        counts = words(text)
         scores: Counter = Counter()
-        for w, x in self.vector(words(text)).items():
+        for w, x in self.vector(counts).items():
             for i, y in self.index.get(w, ()):
                 scores[self.names[i], i] += x * y
-        best = max(scores.items(), key=lambda s: (round(s[1], 9), s[0]), default=None)
+        agreed = (s for s in scores.items() if s[1] >= LEAST and self.agrees(s[0][1], counts))
+        best = max(agreed, key=lambda s: (round(s[1], 9), s[0]), default=None)
         return (0.0, "") if best is None else (best[1], best[0][0])
 
 
@@ -84,7 +111,13 @@ def best_notice(text: str | None, whole: bool) -> tuple[str | None, float | None
     found = notices(text or "")
     if whole and text:
         found.add(text)
-    score, name = max(map(templates().nearest, found), default=(0.0, ""))
+    if found and (stated := _SPDX.search(text)):
+        return re.sub(r"-only\b|-or-later\b|\+", "", stated[1]), 1.0
+    # a licence counts before the formula that often stands beside it
+    score, name = max(map(templates().nearest, found), default=(0.0, ""),
+                      key=lambda s: (s[0] >= LEAST and s[1] != RESERVED, s))
+    if name == "BSD-2-Clause" and _ENDORSE.search(text):
+        name = "BSD-3-Clause"
     return (name, round(score, 6)) if score >= LEAST else (None, None)
 
 
@@ -118,7 +151,8 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     licensed = (files.where(is_license).select(folder.alias("above"),
                                               match(F.col(text), F.lit(True)).alias("own"))
                 .where("own.license IS NOT NULL").groupBy("above")
-                .agg(F.max(F.struct("own.score", "own.license")).alias("stated")))
+                .agg(F.max(F.struct(F.col("own.license") != RESERVED, "own.score", "own.license"))
+                     .alias("stated")))
     parts = F.split("folder", "/")
     above = (files.select(folder.alias("folder")).where("folder IS NOT NULL").distinct()
              .select("folder", F.explode(F.transform(

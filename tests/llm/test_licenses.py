@@ -19,6 +19,30 @@ def test_notices(text, expected):
     assert best_notice(text, False)[0] == expected
 
 
+GNU = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the\n"
+       "GNU {1}General Public License as published by the Free Software Foundation; either\n"
+       "version {2} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize("text,expected", [
+    (GNU.format("program", "", 2), "GPL-2.0"), (GNU.format("program", "", 3), "GPL-3.0"),
+    (GNU.format("library", "", 2), "GPL-2.0"), (GNU.format("library", "Library ", 2), "LGPL-2.0"),
+    (GNU.format("library", "Lesser ", "2.1"), "LGPL-2.1"), (GNU.format("program", "Affero ", 3), "AGPL-3.0"),
+    (GNU.format("program", "", 7), None), ("Released under the Foo License.", None),
+    ("  GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nEveryone may copy it.", "GPL-2.0"),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS", "Apache-2.0"),
+    ("Mozilla Public License Version 2.0\n====", "MPL-2.0"),
+    ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"), ("Licensed under the Apache License, Version 1.1.", None),
+    ("// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
+    ("Copyright 2020 Jo\nAll rights reserved.\n\n" + TEXTS["BSD-3-Clause"][0].replace(" 3. ", "\n\n3. "),
+     "BSD-3-Clause"),
+    ("Copyright 2020 Jo\nAll rights reserved.\n\n" + TEXTS["BSD-2-Clause"][0], "BSD-2-Clause")])
+def test_names_and_versions_are_told_apart(text, expected):
+    assert best_notice(text, False)[0] == expected
+    assert best_notice(text, True)[0] == expected
+
+
 def test_whole_texts_survive_small_changes():
     for name, (text, *_) in TEXTS.items():
         changed = "Copyright (c) 2021 Jo\n\n" + text.replace("software", "program", 1)

@@ -3,12 +3,15 @@ tables and returns one row per document, conversation or page."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paddock.llm import (bpe_automaton, decontamination, html_text, quality_rules,
-                         repeated_spans, sharding, simhash, token_counts)
+from paddock.llm import (bpe_automaton, decontamination, html_text, lexical_search, quality_rules,
+                         repeated_spans, sharding, simhash, token_counts, web_archives)
 from paddock.llm.text import table
 from paddock.llm.tokenizer_files import default_path
+from paddock.session import shared_root
 
 
 def _joined_hash(items: str):
@@ -76,3 +79,19 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_spans.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to an archive that stores each payload once, and what
+    the archive says of each when read back."""
+    place = f"{shared_root(spark)}/archive-{uuid.uuid4().hex}"
+    boundary = web_archives.write_archive(table(spark, folder, "pages"), place)
+    found = web_archives.resolve(web_archives.read_archive(spark, place, boundary))
+    return found.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", F.col("refers_to_page").cast("long").alias("refers_to"))

@@ -7,9 +7,9 @@ by joining the pairs with the nodes below them; a pair stays as long as both sid
 on with the same character. Pairs that end in two words are near words. Words with a
 common prefix walk together, so a pair stands for all words below it.
 
-Two near words agree on their first few characters or on their last ones. The trie
-finds the former, a trie of the words written backwards the latter, so neither has
-to branch near its root, where nearly everything branches.
+Two near words agree on their first few characters or on their last ones. So the trie
+has each word forwards and backwards, under a mark of its own, and the search need not
+begin near the root, where nearly everything branches.
 """
 
 from __future__ import annotations
@@ -68,15 +68,16 @@ def _down(frontier: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
                                F.col("ends").alias("ends_b")), "b"))
 
 
-def _near_in_trie(words: DataFrame, top: int, deepest: int) -> DataFrame:
+def _near_in_trie(words: DataFrame, top: int) -> DataFrame:
     """``a``, ``b``: words one edit apart that share their first ``top``
     characters. Of words that differ in length, ``a`` is the longer."""
     spark = words.sparkSession
-    place = settled(_trie(words, top).repartition("depth", "node").sortWithinPartitions("depth"))
+    trie = settled(_trie(words, top).repartition("depth", "node").sortWithinPartitions("depth"))
+    deepest = trie.agg(F.max("depth")).first()[0] or 0
     frontier = spark.createDataFrame([], "a string, b string")
     found = [frontier]
     for depth in range(top, deepest + 1):
-        level, below = (place.where(F.col("depth") == d) for d in (depth, depth + 1))
+        level, below = (trie.where(F.col("depth") == d) for d in (depth, depth + 1))
         # one side reads another character than the other, or one more
         replaced = level.select("node", F.explode("next").alias("x"), "next").select(
             "node", "x", F.explode(F.filter("next", lambda y: y > F.col("x"))).alias("y")).select(
@@ -127,15 +128,14 @@ def near_words(words: DataFrame, min_length: int = 7, depth: int = DEPTH) -> Dat
     each of ``min_length`` code points at least."""
     words = words.select("word")
     usual = words.where(F.length("word") <= depth)
-    deepest = usual.agg(F.max(F.length("word"))).first()[0] or 0
-    # near words share this many characters at the start, or all others at the end
-    top = (min_length - 1) // 2
-    forward = _near_in_trie(usual, top, deepest)
-    backward = (_near_in_trie(usual.select(F.reverse("word").alias("word")), min_length - top, deepest)
-                .select(F.reverse("a").alias("a"), F.reverse("b").alias("b"))
-                .where(F.left("a", F.lit(top)) != F.left("b", F.lit(top))))
+    marked = usual.select(F.concat(F.lit(">"), "word").alias("word")).union(
+        usual.select(F.concat(F.lit("<"), F.reverse("word"))))
+    # near words share this many characters at the start, or at the end
+    forwards, plain = F.col("a").startswith(">"), [F.substring(c, 2, depth) for c in "ab"]
+    found = _near_in_trie(marked, 1 + (min_length - 1) // 2).select(
+        *(F.when(forwards, c).otherwise(F.reverse(c)).alias(name) for c, name in zip(plain, "ab")))
     long = _near_by_context(words.where(F.length("word") >= depth)).where(F.length("a") > depth)
-    pairs = forward.union(backward).union(long).where(F.levenshtein("a", "b", 1) == 1)
+    pairs = found.union(long).where(F.levenshtein("a", "b", 1) == 1)
     return settled(pairs.union(pairs.select("b", "a")).toDF("word", "near").distinct())
 
 

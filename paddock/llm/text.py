@@ -40,6 +40,15 @@ def settled(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(place)
 
 
+def join_spread(rows: DataFrame, values: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """``rows`` joined to the one row that ``values`` has for their key, however many
+    rows share a key: each key is looked up once for each of its parts, and its rows
+    are spread over those. Columns other than the key must differ in name."""
+    part = F.pmod(F.xxhash64(*(c for c in rows.columns if c != key)), F.lit(parts)).alias("part")
+    asked = rows.select(key, part).distinct().join(values, key)
+    return rows.select("*", part).join(asked, [key, "part"]).drop("part")
+
+
 def small_batches(spark: SparkSession) -> None:
     """Has Spark pass texts to Python 8 MB at a time: a batch of long texts,
     with what is made of it, must fit beside the executor's own memory."""

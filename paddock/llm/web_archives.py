@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paddock.llm.text import settled
+from paddock.llm.text import join_spread, settled
 
 VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
@@ -90,9 +90,10 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0, id_column:
              .agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("digest", F.col("first.id").alias("first_id")))
     again = ~F.col("id").eqNullSafe(F.col("first_id"))
-    revisits = headers.join(first, "digest").where(again)
+    revisits = join_spread(headers, first, "digest").where(again)
     referred = revisits.withColumn("refers_to", _record_id("first_id"))
-    gone = revisits.select("id", "digest").distinct()
+    # written first, so that Spark knows its size: if small, payloads need no shuffle
+    gone = settled(revisits.select("id", "digest").distinct())
     same = [F.col("r.id").eqNullSafe(F.col("g.id")), F.col("r.digest") == F.col("g.digest")]
     responses = rows.alias("r").join(gone.alias("g"), same, "left_anti")
     none = F.lit(None).cast("string")
@@ -135,13 +136,18 @@ def resolve(records: DataFrame) -> DataFrame:
     """``records`` with ``payload_bytes``, the ``payload_digest`` worked out anew, and
     ``refers_to_page``: those of a revisit come from the response it refers to, and
     are null where that is missing. Payloads themselves stay where they are."""
-    found = records.select(
+    found = settled(records.select(
         *(c for c in records.columns if c not in ("payload", "payload_digest")),
-        F.octet_length("payload").cast("long").alias("own_bytes"), digest(F.col("payload")).alias("own_digest"))
+        F.octet_length("payload").cast("long").alias("own_bytes"), digest(F.col("payload")).alias("own_digest")))
     first = (found.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("refers_to"))
              .agg(F.first("own_bytes").alias("bytes"), F.first("own_digest").alias("digest"),
                   F.first("page").alias("refers_to_page")))
-    return found.join(first, "refers_to", "left").select(
-        *(c for c in found.columns if not c.startswith("own_")), "refers_to_page",
-        F.coalesce("own_bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("own_digest", "digest").alias("payload_digest"))
+    own = [c for c in found.columns if not c.startswith("own_")]
+    none = {"refers_to_page": F.lit(None).cast("string"), "bytes": F.lit(None).cast("long"),
+            "digest": F.lit(None).cast("string")}
+    asked = found.where("refers_to IS NOT NULL").select("refers_to").distinct()
+    known = first.join(asked, "refers_to", "right")
+    every = join_spread(found.where("refers_to IS NOT NULL"), known, "refers_to").unionByName(
+        found.where("refers_to IS NULL").withColumns(none))
+    return every.select(*own, "refers_to_page", F.coalesce("own_bytes", "bytes").alias("payload_bytes"),
+                        F.coalesce("own_digest", "digest").alias("payload_digest"))

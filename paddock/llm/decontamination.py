@@ -9,14 +9,15 @@ once, and the hits are mapped back to offsets of the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from paddock.llm.text import lower_ascii
+from paddock.llm.text import lower_ascii, settled
+from paddock.schemas import schema
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
@@ -71,27 +72,34 @@ def merged(hits: list[tuple]) -> list[list[int]]:
     return runs
 
 
-def scan_batch(texts: list[str | None], automata: Iterable[ahocorasick.Automaton | None]) -> pd.DataFrame:
-    """Words, hit words, items and spans of each text. A span has the offsets
-    of its first and past its last character in the original text."""
-    sizes = [0] * len(texts)
-    hits: list[list[tuple]] = [[] for _ in texts]
-    items: list[set[str]] = [set() for _ in texts]
-    for built in automata:  # words are made anew for each, as they take much more room than a text
-        for i, text in enumerate(texts):
-            words = WORD.findall(lower_ascii(text or ""))
-            sizes[i] = len(words)
-            if words and built is not None:
-                ranges, owners = hit_words(words, built)
-                hits[i] += ranges
-                items[i] |= owners
+def scan(texts: Iterable[str | None], built: ahocorasick.Automaton | None) -> pd.DataFrame:
+    """Words, hits (first and last word of each) and items of each text."""
     rows = []
-    for text, size, ranges, owners in zip(texts, sizes, hits, items):
-        runs = merged(ranges)
+    for text in texts:
+        words = WORD.findall(lower_ascii(text or ""))
+        hits, items = hit_words(words, built) if words and built is not None else ([], ())
+        rows.append((len(words), [{"first": a, "last": b} for a, b in merged(hits)], sorted(items)))
+    return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+
+
+def place(texts: Iterable[str | None], hits: Iterable) -> pd.DataFrame:
+    """Hit words and spans of each text. A span has the offsets of its first and
+    past its last character in the original text."""
+    rows = []
+    for text, found in zip(texts, hits):
+        runs = merged([(h["first"], h["last"]) for h in found])
         places = [m.span() for m in WORD.finditer(lower_ascii(text))] if runs else []
-        rows.append((size, sum(b - a + 1 for a, b in runs), sorted(owners),
+        rows.append((sum(b - a + 1 for a, b in runs),
                      [{"start": places[a][0], "end": places[b][1]} for a, b in runs]))
-    return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
+    return pd.DataFrame(rows, columns=["n_hit", "spans"])
+
+
+_PLACED = schema("n_hit BIGINT, spans NESTED", spans=T.ArrayType(schema("start INT, end INT")))
+
+
+@F.pandas_udf(_PLACED)
+def _place(texts: pd.Series, hits: pd.Series) -> pd.DataFrame:
+    return place(texts, hits)
 
 
 def grouped(items: list[tuple[str, str]], most: int) -> list[list[tuple[str, str]]]:
@@ -107,6 +115,19 @@ def grouped(items: list[tuple[str, str]], most: int) -> list[list[tuple[str, str
     return groups
 
 
+def search_with(spark: SparkSession, items: list[tuple[str, str]], build: Callable = automaton):
+    """Scans texts for these items, with an automaton built once in each task."""
+    sent = spark.sparkContext.broadcast(items)
+
+    @F.pandas_udf("n_words long, hits array<struct<first:int,last:int>>, items array<string>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        built = build(sent.value)
+        for texts in batches:
+            yield scan(texts, built)
+
+    return search
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                   item: str = "item_id", item_text: str = "text",
                   automaton_chars: int = AUTOMATON_CHARS) -> DataFrame:
@@ -115,7 +136,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     A benchmark is short beside a corpus: its size is looked up, then it goes
     to every task. One too large for a single automaton is searched for with
-    several, one after the other. A null text has no words; an item without id
+    several. Each has a pass over the documents of its own, so a task builds one
+    automaton and holds no other. A null text has no words; an item without id
     is called "null". An existing column with the name of a result is replaced.
     """
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("null")),
@@ -124,20 +146,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     if chars > BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {chars} characters; {BENCHMARK_CHARS} are the most "
                          "that one search takes: search for parts of it in turn")
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
-
-    @F.pandas_udf("n_words long, n_hit long, items array<string>, "
-                  "spans array<struct<start:int,end:int>>")
-    def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        groups = grouped(shared.value, automaton_chars)
-        only = automaton(groups[0]) if len(groups) == 1 else None
-        for batch in texts:
-            built = [only] if len(groups) == 1 else map(automaton, groups)
-            yield scan_batch(list(batch), built)
-
     new = {"n_words", "n_hit", "items", "spans"}
     own = [c for c in docs.columns if c.lower() not in new]
-    return docs.select(*own, search(text).alias("found")).select(*own, "found.*")
+    found = docs.select(F.struct(*own).alias("doc"), F.col(text).alias("text"))
+    groups = grouped([tuple(r) for r in items.collect()], automaton_chars)
+    for i, group in enumerate(groups):
+        if i:  # a table between two passes, as Spark would run both in one worker
+            found = settled(found)
+        found = found.withColumn(f"part{i}", search_with(docs.sparkSession, group)("text"))
+    parts = [f"part{i}" for i in range(len(groups))]
+    every = {c: F.flatten(F.array(*(f"{p}.{c}" for p in parts))) for c in ("hits", "items")}
+    return (found.select("doc", "part0.n_words", F.array_sort(F.array_distinct(every["items"])).alias("items"),
+                         _place(F.when(F.size(every["hits"]) > 0, F.col("text")), every["hits"]).alias("placed"))
+            .select("doc.*", "n_words", "placed.n_hit", "items", "placed.spans"))
 
 
 def without_passages(found: DataFrame, text: str = "text") -> DataFrame:

@@ -1,6 +1,8 @@
 import re
 
-from paddock.llm.decontamination import find_passages, grouped, without_passages
+from pyspark.sql import functions as F
+
+from paddock.llm.decontamination import automaton, find_passages, grouped, search_with, without_passages
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -35,6 +37,25 @@ def test_hits_equal_a_search_of_every_window(spark, documents):
     assert len(grouped([(str(i), t or "") for i, t in ITEMS], 200)) > 1
 
 
+def test_each_automaton_is_built_once_in_a_task(spark, documents):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(items):
+        built.add(1)
+        return automaton(items)
+
+    items = [(str(i), t or "") for i, t in ITEMS]
+    search = search_with(spark, items, build=counted)
+    docs = documents.unionByName(documents).unionByName(documents).repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        assert docs.select(search("text").alias("found")).agg(F.sum("found.n_words")).first()[0] > 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert built.value == 3
+
+
 def test_spans_give_the_original_passage_and_cutting_them_leaves_the_rest(spark):
     items = spark.createDataFrame([(1, "alpha beta gamma"), (2, "last")], "item_id long, text string")
     docs = spark.createDataFrame(

@@ -1,7 +1,7 @@
 """Spelling variant grouping: words one edit apart, and the usual form of each.
 
-The words make a trie, kept as a table: a node is a prefix, with the characters that
-follow it. The search for near words is a frontier of pairs of nodes that are one
+The words make a trie, kept as a table of edges: a node is a prefix, an edge a character
+that follows it. The search for near words is a frontier of pairs of nodes that are one
 edit apart. It begins where two branches part, and goes down the trie level by level
 by joining the pairs with the nodes below them; a pair stays as long as both sides go
 on with the same character. Pairs that end in two words are near words. Words with a
@@ -20,76 +20,76 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 from xxhash import xxh64
 
 from paddock.llm.text import lower_ascii, settled
 from paddock.schemas import schema
 
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
+LETTER = "[A-Za-zÀ-ÿ]"
 #: Code points of the longest words in the trie. Longer ones, mostly no words at
 #: all, are matched by what stands before and after a character.
 DEPTH = 40
+#: Words that a task counts before it hands them on.
+HELD = 200_000
 #: How many times as frequent as a word its usual form must be.
 RATIO = 10
 
 
-@F.pandas_udf(T.ArrayType(schema("word STRING, n BIGINT")))
-def _words_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([[{"word": w, "n": n} for w, n in Counter(RUN.findall(lower_ascii(t or ""))).items()]
-                         for t in texts], dtype=object)
+def _counted(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+    """Words and their counts, added up within a task as far as ``HELD`` words go."""
+    def given(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
+                                           pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    runs = re.compile(f"{LETTER}{{{min_length},}}")
+    held: Counter = Counter()
+    for batch in batches:
+        for text in batch.column(0):  # one text at a time becomes a Python string
+            held.update(runs.findall(lower_ascii(text.as_py() or "")))
+            if len(held) > HELD:
+                yield given(held)
+                held.clear()
+    yield given(held)
 
 
 def frequent_words(docs: DataFrame, text: str = "text", min_length: int = 7,
                    min_count: int = 2) -> DataFrame:
     """``word`` and ``n``: runs of Latin letters, A to Z lower-cased, that are long
     and frequent enough. Null texts have none; repeated rows count each time."""
-    return (docs.select(F.inline(_words_of(text))).where(F.length("word") >= min_length)
+    return (docs.select(text).mapInArrow(lambda rows: _counted(rows, min_length), "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
-def _trie(words: DataFrame, top: int) -> DataFrame:
-    """Nodes from ``top`` characters on: ``node``, ``next`` (the characters that
-    follow it in a word) and ``ends`` (whether it is a word)."""
+def _edges(words: DataFrame, top: int) -> DataFrame:
+    """Edges of the trie from ``top`` characters on: ``depth``, ``node`` and ``next``,
+    the character that follows. At the end of a word nothing follows ('')."""
     steps = words.select("word", F.explode(F.sequence(F.lit(top), F.length("word"))).alias("depth"))
-    return (steps.select("depth", F.expr("left(word, depth)").alias("node"),
-                         F.expr("substring(word, depth + 1, 1)").alias("next"))
-            .groupBy("depth", "node").agg(
-                F.array_sort(F.array_remove(F.collect_set("next"), "")).alias("next"),
-                F.bool_or(F.col("next") == "").alias("ends")))
-
-
-def _down(frontier: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of nodes with what follows both, and whether both are words."""
-    return (frontier.join(left.select(F.col("node").alias("a"), F.col("next").alias("next_a"),
-                                      F.col("ends").alias("ends_a")), "a")
-            .join(right.select(F.col("node").alias("b"), F.col("next").alias("next_b"),
-                               F.col("ends").alias("ends_b")), "b"))
+    return steps.select("depth", F.expr("left(word, depth)").alias("node"),
+                        F.expr("substring(word, depth + 1, 1)").alias("next")).distinct()
 
 
 def _near_in_trie(words: DataFrame, top: int) -> DataFrame:
     """``a``, ``b``: words one edit apart that share their first ``top``
     characters. Of words that differ in length, ``a`` is the longer."""
-    spark = words.sparkSession
-    trie = settled(_trie(words, top).repartition("depth", "node").sortWithinPartitions("depth"))
-    deepest = trie.agg(F.max("depth")).first()[0] or 0
-    frontier = spark.createDataFrame([], "a string, b string")
+    edges = settled(_edges(words, top), by="depth")
+    frontier = words.sparkSession.createDataFrame([], "a string, b string")
     found = [frontier]
-    for depth in range(top, deepest + 1):
-        level, below = (trie.where(F.col("depth") == d) for d in (depth, depth + 1))
-        # one side reads another character than the other, or one more
-        replaced = level.select("node", F.explode("next").alias("x"), "next").select(
-            "node", "x", F.explode(F.filter("next", lambda y: y > F.col("x"))).alias("y")).select(
-            F.concat("node", "x").alias("a"), F.concat("node", "y").alias("b"))
-        added = level.select(F.explode("next").alias("x"), F.col("node").alias("b")).select(
-            F.concat("b", "x").alias("a"), "b")
-        same, longer = (frontier.where(F.length("a") == depth + extra) for extra in (0, 1))
-        met = settled(_down(same, level, level)
-                      .union(_down(longer.union(added), below, level)))
-        found.append(met.where("ends_a AND ends_b").select("a", "b"))
-        onward = met.select("a", "b", F.explode(F.array_intersect("next_a", "next_b")).alias("c"))
-        frontier = onward.select(F.concat("a", "c").alias("a"), F.concat("b", "c").alias("b")).union(replaced)
+    for depth in range(top, (edges.agg(F.max("depth")).first()[0] or 0) + 1):
+        level = edges.where(F.col("depth") == depth)
+        inner = level.where("next != ''").select("node", "next")
+        # one side has one more character than the other, or another one
+        added = inner.select(F.concat("node", "next").alias("a"), F.col("node").alias("b"))
+        replaced = (inner.join(inner.withColumnRenamed("next", "other"), "node").where("next < other")
+                    .select(F.concat("node", "next").alias("a"), F.concat("node", "other").alias("b")))
+        below = edges.where(F.col("depth").isin(depth, depth + 1))
+        met = settled(frontier.union(added).join(below.select(F.col("node").alias("a"), "next"), "a")
+                      .join(level.select(F.col("node").alias("b"), "next"), ["b", "next"])
+                      .select("a", "b", "next"))
+        found.append(met.where("next = ''").select("a", "b"))
+        onward = met.where("next != ''").select(F.concat("a", "next").alias("a"), F.concat("b", "next").alias("b"))
+        frontier = onward.union(replaced)
     return reduce(DataFrame.union, found)
 
 

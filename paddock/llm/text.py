@@ -25,16 +25,20 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settled(df: DataFrame) -> DataFrame:
+def settled(df: DataFrame, by: str | None = None) -> DataFrame:
     """The rows written once as a table in the shared checkpoint folder, so that
     later steps neither compute them again nor depend on the executors that did.
+    With ``by``, each value of that column has a folder that can be read alone.
     What was shuffled to make them is dropped from the executors' disks."""
     spark = df.sparkSession
     place = f"{shared_root(spark)}/settled-{uuid.uuid4().hex}"
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        df.write.parquet(place)
+        if by is None:
+            df.write.parquet(place)
+        else:
+            df.hint("rebalance", by).write.partitionBy(by).parquet(place)
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(place)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, seasons, writes
+from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, reset, seasons, writes
+from paddock.plans.catch_up import catch_up
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.warehouse import current_state, lakehouse_root, scratch_lakehouse
 from paddock.sources.feeds import TableFeeds
@@ -148,6 +149,17 @@ def reload_touched_race_partitions(spark: SparkSession, folder: str) -> DataFram
                                          TableFeeds(spark, folder))
 
 
+def reset_and_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Both layers as a full reload leaves them, dropped and built up again delivery
+    by delivery; rows per table before and after."""
+    source = TableFeeds(spark, folder)
+    lake = _fresh(spark, folder, "reset")
+    lake.database_prefix = f"reset_{uuid.uuid4().hex}_"
+    catch_up(lake, source)
+    _load_full_history(lake, source)
+    return reset.reset_and_replay(lake, source)
+
+
 def races_by_year_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Processed races written one folder per season and read back."""
     target = f"{lakehouse_root(spark, folder, 'races-by-year')}/{uuid.uuid4().hex}"

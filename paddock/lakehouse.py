@@ -8,7 +8,7 @@ Any Hadoop-compatible URI works as the root.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from paddock import feeds
 from paddock.feeds import RACE_BUCKET, TableSpec
 
 
+#: A file that marks a stage as in place (Spark takes no notice of such names).
+_IN_PLACE = "_IN_PLACE"
+
+
 @dataclass
 class Lakehouse:
     """A root folder holding the layers, plus layout settings."""
@@ -27,6 +31,7 @@ class Lakehouse:
     root: str
     race_bucket_width: int = feeds.DEFAULT_RACE_BUCKET_WIDTH
     database_prefix: str = ""
+    _made: set[str] = field(default_factory=set, init=False, repr=False)
 
     def table(self, spec: TableSpec) -> "Table":
         return Table(self, spec)
@@ -43,10 +48,27 @@ class Lakehouse:
     def create_layers(self, layers=(feeds.PROCESSED, feeds.PRESENTATION)) -> None:
         """Create each layer's catalog database at its folder (idempotent)."""
         for layer in layers:
+            if not self.spark.catalog.databaseExists(self.database(layer)):
+                self._made.add(layer)
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                 f"LOCATION '{self.layer_path(layer)}'")
 
+    def drop_layers(self, layers=(feeds.PROCESSED, feeds.PRESENTATION)) -> None:
+        """Drop each layer's catalog database with its folder.
+
+        Only for layers made by this object, whose databases stand where they
+        should: a database of that name may belong to another lakehouse.
+        """
+        for layer in layers:
+            name = self.database(layer)
+            found = self.spark.catalog.databaseExists(name) and self.spark.catalog.getDatabase(name).locationUri
+            if layer not in self._made or not found or _plain(found) != _plain(self.layer_path(layer)):
+                raise PermissionError(f"layer {layer} wasn't made by this lakehouse; drop it by hand")
+        for layer in layers:
+            self.spark.sql(f"DROP DATABASE `{self.database(layer)}` CASCADE")
+            self._made.remove(layer)
+
     def register(self, spec: TableSpec) -> None:
         """(Re)declare a stored table in the catalog over its folder.
 
@@ -113,6 +135,7 @@ class Table:
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table (every partition) with ``df``."""
+        self._finish_stage()
         writer = _balanced(self.with_layout(df), self.spec.partition).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
         if self.spec.partition:
@@ -127,10 +150,12 @@ class Table:
         """
         if not self.spec.partition:
             raise ValueError(f"{self.spec.name} is not partitioned")
-        (_balanced(self.with_layout(df), self.spec.partition).write.mode("overwrite")
+        df = self.with_layout(df)
+        (_balanced(df, self.spec.partition).write.mode("overwrite")
          .option("partitionOverwriteMode", "static")
          .partitionBy(self.spec.partition).parquet(self.stage))
         self._replace_from_stage()
+        self._finish_stage()
 
     @property
     def stage(self) -> str:
@@ -143,13 +168,44 @@ class Table:
          .partitionBy(self.spec.partition).parquet(self.path))
 
     def recover(self) -> None:
-        """Put the last finished stage in place again, as a run may have
-        stopped halfway through it. Where none did, nothing changes: these are
-        the partitions as they were last written."""
-        done = self.lake.spark._jvm.org.apache.hadoop.fs.Path(f"{self.stage}/_SUCCESS")
-        files = done.getFileSystem(self.lake.spark._jsc.hadoopConfiguration())
-        if files.exists(done):
+        """Put a stage in place that was written whole, but whose run stopped
+        before all its partitions were. Every write to a table that keeps some of
+        its rows begins with this."""
+        if self._stage_has("_SUCCESS") and not self._stage_has(_IN_PLACE):
             self._replace_from_stage()
+            self._finish_stage()
+
+    def _stage_file(self, name: str):
+        path = self.lake.spark._jvm.org.apache.hadoop.fs.Path(f"{self.stage}/{name}")
+        return path.getFileSystem(self.lake.spark._jsc.hadoopConfiguration()), path
+
+    def _stage_has(self, name: str) -> bool:
+        files, path = self._stage_file(name)
+        return files.exists(path)
+
+    def _finish_stage(self) -> None:
+        """Mark the stage as in place, so that no later run applies it again. The
+        next stage replaces the folder, and the mark with it."""
+        if self._stage_has("_SUCCESS"):
+            files, path = self._stage_file(_IN_PLACE)
+            files.create(path, True).close()
+
+    @property
+    def versions(self) -> str:
+        """Where the rows that each delivery wrote are kept, whatever came later."""
+        return self.lake.control_path(f"versions_{self.spec.name}")
+
+    def keep_version(self, rows: DataFrame, delivery: str) -> None:
+        """Keep what a delivery writes; redoing the delivery replaces it."""
+        rows.write.mode("overwrite").parquet(f"{self.versions}/delivery={delivery}")
+
+    def forget(self) -> None:
+        """Forget the rows that deliveries wrote, once the table itself is gone."""
+        self._finish_stage()
+        none = self.lake.spark.createDataFrame([], self.stored_schema).select(
+            F.lit("").alias("delivery"), *(F.col(c).alias(f"_{c}") for c in self.spec.columns))
+        (none.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("delivery").parquet(self.versions))
 
     def create_if_missing(self) -> bool:
         """Create the empty typed table; True when it was created."""
@@ -174,8 +230,9 @@ def _balanced(df: DataFrame, partition: str | None) -> DataFrame:
     return df.hint("rebalance", partition) if partition else df.hint("rebalance")
 
 
-def read_table(lake: Lakehouse, spec: TableSpec) -> DataFrame:
-    return lake.table(spec).read()
+def _plain(location: str) -> str:
+    """A folder without the scheme that Spark puts before local paths."""
+    return location.removeprefix("file:").replace("//", "/").rstrip("/")
 
 
 def touched_values(df: DataFrame, column: str) -> list:

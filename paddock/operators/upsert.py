@@ -12,8 +12,8 @@ joins and a dynamic partition overwrite:
    path; every other partition keeps its files.
 
 One writer per table. Merged partitions are first written whole beside the
-table; a crash while they replace the old ones is mended by
-``Table.recover``, which puts them in place again.
+table; a crash while they replace the old ones is mended by the next write to the
+table, which begins with ``Table.recover``.
 """
 
 from __future__ import annotations
@@ -45,15 +45,18 @@ def _key_join(left: str, right: str, key: Sequence[str], null_safe: bool) -> lis
 
 
 def upsert_all(table: Table, source: DataFrame, *, key: Sequence[str] | None = None,
-               null_safe: bool = False, change_log=None) -> UpsertStats:
+               null_safe: bool = False, change_log=None,
+               delivery: str | None = None) -> UpsertStats:
     """Replace matched rows, insert new ones, keep all others.
 
     ``source`` holds the table's public columns. With ``null_safe`` a NULL key
     value matches a NULL (for state tables keyed by possibly-missing ids);
     otherwise NULL keys are rejected. ``change_log`` is called with the joined
     (source ``s``, old target ``t``) rows of matched keys before the write,
-    or with None when nothing can match (new table or empty source).
+    or with None when nothing can match (new table or empty source). The rows
+    are kept as those of ``delivery``, if given, so that it can be restated.
     """
+    table.recover()
     key = list(key or table.spec.key)
     part = table.partition
     src = table.with_layout(source).persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,6 +67,8 @@ def upsert_all(table: Table, source: DataFrame, *, key: Sequence[str] | None = N
         else:
             source_rows, touched = require_unique_keys(
                 src, key, f"upsert into {table.spec.name}", collect=part)
+        if delivery is not None:
+            table.keep_version(src, delivery)
         if not table.exists():
             if change_log is not None:
                 change_log(None)
@@ -111,6 +116,7 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     row inserted by this same delivery (an interrupted run being redone) is
     inserted afresh rather than counted as matched again.
     """
+    table.recover()
     key = list(table.spec.key)
     part = table.partition
     now = now if now is not None else F.current_timestamp()
@@ -122,6 +128,7 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     try:
         source_rows, touched = require_unique_keys(
             src, key, f"upsert into {table.spec.name}", collect=part)
+        table.keep_version(src, delivery)
         created = table.create_if_missing()
         if source_rows == 0:
             return UpsertStats(0, table.count(), 0, created)
@@ -159,6 +166,7 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
 
 def append_partitions(table: Table, df: DataFrame) -> None:
     """Append rows without reading or changing stored rows; a replay duplicates."""
+    table.recover()
     writer = table.with_layout(df).hint("rebalance", table.partition).write.mode("append")
     writer.partitionBy(table.partition).parquet(table.path)
 
@@ -167,6 +175,7 @@ def replace_partitions(table: Table, df: DataFrame) -> None:
     """Replace whole partitions that ``df`` holds; an empty ``df`` changes nothing."""
     if not table.exists():
         table.create_if_missing()
+    table.recover()
     table.overwrite_partitions(df)
 
 

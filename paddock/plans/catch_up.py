@@ -18,6 +18,7 @@ from paddock.lakehouse import Lakehouse
 from paddock.plans import control
 from paddock.plans.ingest import load_delivery
 from paddock.plans.presentation import refresh_presentation_layer
+from paddock.plans.restate import checksums, record_checksums
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,10 @@ def catch_up(lake: Lakehouse, source, data_source: str = "feed") -> DataFrame:
         for spec in (*(f.table for f in FEEDS.values()), *PRESENTATION_TABLES):
             if spec.partition:
                 lake.table(spec).recover()
+    sums = checksums(source) if pending else {}
     for file_date in pending:
         load_delivery(lake, source, file_date, data_source)
         refresh_presentation_layer(lake, file_date)
+        record_checksums(lake, file_date, sums)
         control.record_applied(lake, file_date, all_dates.index(file_date) + 1)
     return control.read_log(lake, "applied_deliveries").select("file_date", "seq")

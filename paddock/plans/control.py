@@ -26,6 +26,8 @@ LOG_SCHEMAS = {
         "file_date STRING, result_id BIGINT, race_id BIGINT, old_position INT, "
         "new_position INT, old_points DOUBLE, new_points DOUBLE"),
     "results_change_log_done": schema("file_date STRING, seq INT"),
+    "delivery_checksums": schema(
+        "file_date STRING, feed STRING, row_count BIGINT, digest STRING"),
     "applied_deliveries": schema(
         "file_date STRING, seq INT, applied_at TIMESTAMP"),
 }
@@ -71,6 +73,13 @@ def read_log(lake: Lakehouse, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
+def clear(lake: Lakehouse) -> None:
+    """Empty every log."""
+    for name, columns in LOG_SCHEMAS.items():
+        (lake.spark.createDataFrame([], columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("file_date").parquet(lake.control_path(name)))
+
+
 def applied_deliveries(lake: Lakehouse) -> dict[str, int]:
     """The record of fully applied deliveries: file_date -> seq."""
     return {r["file_date"]: r["seq"] for r in

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from paddock import feeds
 from paddock.feeds import FEED_ORDER, FEEDS, RESULTS_BY_RACE, FeedSpec
 from paddock.functions.columns import ingestion_stamp, lineage_columns
-from paddock.lakehouse import Lakehouse, Table
+from paddock.lakehouse import Lakehouse
 from paddock.schemas import schema
 from paddock.operators import keys
 from paddock.operators.upsert import upsert_all
@@ -74,19 +74,20 @@ def ingest_snapshot(lake: Lakehouse, spec: FeedSpec, delivered: DataFrame, data_
 
 
 def ingest_keyed(lake: Lakehouse, spec: FeedSpec, delivered: DataFrame, data_source: str,
-                 file_date: str) -> LoadReport:
+                 file_date: str, whole: bool = True) -> LoadReport:
     """Upsert one delivery of a keyed feed; creates the table on first load.
 
     NULL or repeated keys fail the batch before anything is written. For
     results, every stored row the delivery overwrites is recorded in the
-    change log with its old and new position and points.
+    change log with its old and new position and points. A ``whole`` delivery can
+    be restated later; one that comes in parts can't.
     """
     batch = prepare_batch(spec, delivered, data_source, file_date)
     table = lake.table(spec.table)
     change_log = None
     if spec.name == "results":
         change_log = _results_change_logger(lake, file_date)
-    stats = upsert_all(table, batch, change_log=change_log)
+    stats = upsert_all(table, batch, change_log=change_log, delivery=file_date if whole else None)
     return LoadReport(file_date, spec.table.name, stats.source_rows, stats.table_rows)
 
 
@@ -100,9 +101,9 @@ def ingest_feed(lake: Lakehouse, source, feed: str, file_date: str,
     return ingest_keyed(lake, spec, delivered, data_source, file_date)
 
 
-def load_delivery(lake: Lakehouse, source, file_date: str,
-                  data_source: str = "feed") -> list[LoadReport]:
-    """Apply one dated delivery to all eight processed tables.
+def load_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "feed",
+                  only: tuple[str, ...] = FEED_ORDER) -> list[LoadReport]:
+    """Apply one dated delivery to all eight processed tables, or to ``only`` some.
 
     The processed layer is created first. Every feed is attempted; if any
     fails, the job fails naming each failed feed and its cause.
@@ -112,7 +113,7 @@ def load_delivery(lake: Lakehouse, source, file_date: str,
     # concurrent Spark jobs, sharing the cluster instead of queueing
     with ThreadPoolExecutor(max_workers=len(FEED_ORDER)) as pool:
         futures = {feed: pool.submit(ingest_feed, lake, source, feed, file_date, data_source)
-                   for feed in FEED_ORDER}
+                   for feed in only}
     reports, failures = [], []
     for feed, future in futures.items():
         try:
@@ -121,8 +122,9 @@ def load_delivery(lake: Lakehouse, source, file_date: str,
             failures.append(f"{feed}: {exc}")
     if failures:
         raise LoadError(f"delivery {file_date} failed for " + "; ".join(failures))
-    control.write_log(lake, "load_log", file_date, [
-        (r.file_date, r.table_name, r.batch_rows, r.table_rows) for r in reports])
+    if only == FEED_ORDER:
+        control.write_log(lake, "load_log", file_date, [
+            (r.file_date, r.table_name, r.batch_rows, r.table_rows) for r in reports])
     return reports
 
 
@@ -189,9 +191,5 @@ def processed(lake: Lakehouse, name: str) -> DataFrame:
     return lake.table(FEEDS[name].table).read()
 
 
-def processed_table(lake: Lakehouse, name: str) -> Table:
-    return lake.table(FEEDS[name].table)
-
-
 __all__ = ["LoadError", "LoadReport", "prepare_batch", "ingest_snapshot", "ingest_keyed",
            "ingest_feed", "load_delivery", "load_full_history", "processed", "feeds"]

@@ -27,6 +27,10 @@ from paddock.plans.ingest import processed
 from paddock.functions.columns import position_score
 
 
+#: What a correction changes in a row that is scored already.
+SCORE_UPDATES = ("position", "points", "calculated_points")
+
+
 class RefreshError(RuntimeError):
     """A presentation step failed; later steps did not run."""
 
@@ -124,7 +128,7 @@ def rebuilt_scores(lake: Lakehouse, at: Column | None = None) -> DataFrame:
 
 def refresh_race_results(lake: Lakehouse, file_date: str):
     src = race_results_source(lake, file_date)
-    return upsert_all(lake.table(RACE_RESULTS_TABLE), src)
+    return upsert_all(lake.table(RACE_RESULTS_TABLE), src, delivery=file_date)
 
 
 def touched_seasons(lake: Lakehouse, file_date: str) -> list:
@@ -136,7 +140,7 @@ def _refresh_standings(lake: Lakehouse, file_date: str, spec, build):
     table = lake.table(spec)
     seasons = touched_seasons(lake, file_date)
     rows = lake.table(RACE_RESULTS_TABLE).read().where(partition_filter("race_year", seasons))
-    return upsert_all(table, build(rows))
+    return upsert_all(table, build(rows), delivery=file_date)
 
 
 def refresh_driver_standings(lake: Lakehouse, file_date: str):
@@ -152,7 +156,7 @@ def refresh_constructor_standings(lake: Lakehouse, file_date: str):
 def refresh_calculated_race_results(lake: Lakehouse, file_date: str):
     return upsert_columns(lake.table(CALCULATED_RACE_RESULTS_TABLE),
                           calculated_source(lake, file_date),
-                          update=["position", "points", "calculated_points"],
+                          update=SCORE_UPDATES,
                           delivery=file_date)
 
 

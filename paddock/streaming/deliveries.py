@@ -52,7 +52,7 @@ def apply_micro_batch(lake: Lakehouse, feed: str, batch: DataFrame, data_source:
         rows = batch.where(F.col("file_date") == F.lit(file_date)).drop("file_date")
         if any(date == file_date for date, _ in applied):
             _require_same_survivors(lake, feed, rows, file_date)
-        ingest_keyed(lake, spec, rows, data_source, file_date)
+        ingest_keyed(lake, spec, rows, data_source, file_date, whole=False)
         _record(lake, feed, file_date, micro_batch)
 
 

@@ -23,7 +23,8 @@ def rows_of(table):
 
 def test_a_feed_file_replaced_in_place_is_a_change(spark, data_dir, tmp_path):
     for feed in FEED_ORDER:
-        shutil.copy(f"{data_dir}/sf0.001/{feed}.parquet", tmp_path)
+        # without the mode, as the data may be read-only
+        shutil.copyfile(f"{data_dir}/sf0.001/{feed}.parquet", tmp_path / f"{feed}.parquet")
     before = input_fingerprint(spark, str(tmp_path))
     assert input_fingerprint(spark, str(tmp_path)) == before
     shutil.copyfile(f"{data_dir}/sf0.01/races.parquet", tmp_path / "races.parquet")

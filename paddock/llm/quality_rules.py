@@ -7,12 +7,8 @@ small host, where one or two documents are such a share, they must also number
 more than ``min_documents``. Such lines are removed, and a document that they
 nearly filled is rejected.
 
-Copies of a document are one document here, so a text republished a thousand
-times doesn't turn its own prose into boilerplate. The holders of a line are told
-apart by their longest other lines: by the longest, the second and the third, and
-the one that tells most of them apart counts. So neither the line itself nor a
-second notice beside it makes pages with a few words of their own look alike,
-while copies of a longer text stay one document though a word was added to each.
+Documents with the same text are one document here, so a text republished a
+thousand times doesn't turn its own prose into boilerplate.
 """
 
 from __future__ import annotations
@@ -20,8 +16,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 from xxhash import xxh64_intdigest
@@ -30,8 +26,6 @@ from paddock.llm.text import row_key, settled
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-#: Other lines that the holders of a line are told apart by.
-OTHERS = 3
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -47,18 +41,24 @@ class Rules:
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
-    """Words that lie in a window of words found twice or more in the text."""
-    windows = list(zip(*(words[i:] for i in range(window))))
-    seen = set(windows)
-    if len(seen) == len(windows):
+    """Words that lie in a window of words found twice or more in the text. Windows
+    are told apart by 64-bit hashes, which take far less room than the words."""
+    n = len(words) - window + 1
+    if n < 2:
         return 0
-    first: dict[tuple, int] = {}
-    covered = bytearray(len(words))
-    for i, key in enumerate(windows):
-        j = first.setdefault(key, i)
-        if j != i:
-            covered[i:i + window] = covered[j:j + window] = b"\x01" * window
-    return sum(covered)
+    hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    windows = np.zeros(n, dtype=np.uint64)
+    for i in range(window):
+        windows = windows * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + n]
+    order = np.argsort(windows)
+    same = np.flatnonzero(np.diff(windows[order]) == 0)
+    if not len(same):
+        return 0
+    covered = np.zeros(len(words), dtype=bool)
+    starts = np.concatenate([order[same], order[same + 1]])
+    for i in range(window):
+        covered[starts + i] = True
+    return int(covered.sum())
 
 
 def measure_text(text: str | None) -> tuple[int, int, int, int, int]:
@@ -91,28 +91,21 @@ def line_key(host: str | None, line: bytes) -> int:
     return xxh64_intdigest(f"{host or ''}\n".encode("utf-8", "surrogatepass") + plain) - (1 << 63)
 
 
-LINES = T.StructType([T.StructField("longest", T.ArrayType(T.LongType())),
-                      T.StructField("keys", T.ArrayType(T.LongType())),
-                      T.StructField("words", T.ArrayType(T.LongType()))])
+LINES = T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("keys", "words")])
 
 
 @F.pandas_udf(LINES)
 def lines_of(texts: pd.Series, hosts: pd.Series) -> pd.DataFrame:
-    """Keys of a document's lines and the words that each has in all, and the
-    keys of the longest lines, by which documents are told apart."""
+    """Keys of a document's lines and the words that each has in all."""
     rows = []
     for text, host in zip(texts, hosts):
         lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
         words: Counter = Counter()
-        lengths: dict[int, int] = {}
         for line in lines:
             if n := len(line.split()):
-                key = line_key(host, line)
-                words[key] += n
-                lengths[key] = len(line)
-        longest = nlargest(OTHERS + 1, lengths, key=lambda k: (lengths[k], k))
-        rows.append((longest, list(words), list(words.values())))
-    return pd.DataFrame(rows, columns=["longest", "keys", "words"])
+                words[line_key(host, line)] += n
+        rows.append((list(words), list(words.values())))
+    return pd.DataFrame(rows, columns=["keys", "words"])
 
 
 @F.pandas_udf(T.StringType())
@@ -133,26 +126,19 @@ def _lines(docs: DataFrame, text: str, host: str) -> DataFrame:
     found = docs.select(*row_key(text_column=text), F.col(host).alias("host"),
                         lines_of(F.col(text), F.col(host)).alias("lines"))
     return settled(found.select(
-        "key_id", "key_text", "host", "lines.longest",
+        "key_id", "key_text", "host",
         F.inline(F.arrays_zip("lines.keys", "lines.words")).alias("line_key", "words")))
 
 
-def _told_apart(longest: Column) -> Column:
-    """How many documents differ in the first, second or third of these lines,
-    whichever tells most apart."""
-    return F.greatest(*(F.count_distinct(F.get(longest, F.lit(i))) for i in range(OTHERS)))
-
-
 def boilerplate(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``line_key`` of every line above the limits of its host."""
-    hosts = (lines.select("host", "longest").distinct().groupBy("host")
-             .agg(_told_apart(F.col("longest")).alias("documents")))
+    hosts = (lines.select("host", "key_text").distinct().groupBy("host")
+             .agg(F.count("*").alias("documents")))
+    # lines on too few rows to matter, nearly all of them, need no distinct texts
     often = settled(lines.groupBy("line_key").agg(F.count("*").alias("n"))
                     .where(F.col("n") > rules.min_documents).select("line_key"))
-    others = F.array_remove("longest", F.col("line_key"))
-    holders = (lines.join(often, "line_key").select("host", "line_key", others.alias("others"))
-               .distinct().groupBy("host", "line_key")
-               .agg(_told_apart(F.col("others")).alias("holders")))
+    holders = (lines.join(often, "line_key").select("host", "line_key", "key_text").distinct()
+               .groupBy("host", "line_key").agg(F.count("*").alias("holders")))
     above = holders.where(F.col("holders") > rules.min_documents).alias("a")
     return (above.join(hosts.alias("h"), F.col("a.host").eqNullSafe(F.col("h.host")))
             .where(F.col("holders") > rules.host_share * F.col("documents"))
@@ -169,7 +155,8 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text: str = "text",
     name of a result is replaced.
     """
     lines = _lines(docs, text, host)
-    found = (lines.join(boilerplate(lines, rules), "line_key")
+    # written first, so that Spark knows its size: if small, texts need no shuffle
+    found = settled(lines.join(boilerplate(lines, rules), "line_key")
              .groupBy("key_id", "key_text", "line_key").agg(F.max("words").alias("words"))
              .groupBy("key_id", "key_text")
              .agg(F.sum("words").alias("boiler_words"), F.collect_list("line_key").alias("boiler_lines")))

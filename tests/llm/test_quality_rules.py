@@ -61,7 +61,7 @@ def test_notices_longer_than_what_else_is_on_a_page_go(spark):
              "the bridge was built anew in spring and the boats rotted on the bank"]
     rows = [(i, f"{notice}\nitem {i}", "one") for i in range(60)]
     rows += [(100 + i, f"{notice}\nitem {i}\n{second}", "two") for i in range(60)]
-    rows += [(200 + i, "\n".join([*prose, f"copy {i}"]), "copies") for i in range(60)]
+    rows += [(200 + i, "\n".join(prose), "copies") for i in range(60)]
     rows += [(300 + i, notice, "alone") for i in range(60)]
     judged = judge(spark.createDataFrame(rows, "doc_id long, text string, source string"),
                    Rules(min_documents=50))
@@ -81,3 +81,12 @@ def test_a_menu_on_all_pages_of_a_small_host_goes(spark):
     for row in without_boilerplate(judged).collect():
         assert row.kept and row.boiler_words == (3 if row.doc_id < 100 else 0)
         assert "home" not in row.text
+
+
+def test_pages_that_share_many_notices_go_and_copies_of_an_article_stay(spark):
+    notices = "\n".join(" ".join(f"notice{n}{c}" for c in "abcdefghijkl") for n in range(10))
+    article = "\n".join(" ".join(f"line{n}{c}" for c in "abcdefghijkl") for n in range(10))
+    rows = [(i, f"{notices}\nonly page {i}", "host") for i in range(200)]
+    rows += [(1000 + i, article, "host") for i in range(200)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(1000, 1200))

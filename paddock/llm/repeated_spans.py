@@ -1,13 +1,13 @@
-"""Finds every byte of a corpus that lies in a string of ``LENGTH`` bytes which
-also starts somewhere else.
+"""Finds everything in a corpus that lies in a passage of a given length which also
+starts somewhere else. The length is a number of bytes, or of words.
 
 As in prefix doubling, positions carry a rank for the string that starts there,
 Spark brings equal ranks together, positions whose rank is unique drop out, and
 the rest are ranked anew over a longer string, until the length is reached:
 
-1. Of ``REACH`` positions in a row, the one whose next few bytes hash lowest
+1. Of ``reach`` positions in a row, the one whose next few units hash lowest
    stands for all (its gap). Equal strings of full length have equal such places,
-   so a gap whose first ``LENGTH - REACH + 1`` bytes from there are unique is out.
+   so a gap whose first ``length - reach + 1`` units from there are unique is out.
 2. The others are ranked by the pair of that rank and the rank of all their gap's
    strings together. Where the pair repeats, so does every string of the gap.
 3. What is left are gaps at the ends of repeated passages. One for each pair is
@@ -19,22 +19,48 @@ ranks is passed on. Two different strings get the same one once in 10^19 pairs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
+from xxhash import xxh64_intdigest
 
 from paddock.llm.text import settled
 
-LENGTH = 400
-REACH = 160
-#: Bytes whose hash decides which position stands for its neighbours.
-GRAM = 16
+
+@dataclass(frozen=True)
+class Scale:
+    """What passages are measured in, and how many units make one."""
+
+    length: int
+    reach: int      # positions that one stands for
+    gram: int       # units whose hash decides which
+    words: bool = False
+
+    def units(self, text: bytes) -> np.ndarray:
+        """A number for each byte, or for each word between white space."""
+        if not self.words:
+            return _BYTE[np.frombuffer(text, dtype=np.uint8)]
+        return np.fromiter(map(xxh64_intdigest, text.split()), dtype=np.uint64)
+
+    def places(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where each unit begins and ends in the text."""
+        if not self.words:
+            return np.arange(len(text)), np.arange(1, len(text) + 1)
+        found = np.array([m.span() for m in _WORD.finditer(text)], dtype=np.int64).reshape(-1, 2)
+        return found[:, 0], found[:, 1]
+
+
+BYTES_400 = Scale(400, 160, 16)
+WORDS_50 = Scale(50, 20, 2, words=True)
 #: Bytes of texts that are worked on at once.
 CHUNK = 1 << 18
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _BYTE = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _LOW = np.uint64((1 << 32) - 1)
@@ -48,14 +74,13 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 
 class Ranks:
-    """Ranks of any strings within a run of bytes, from one sum over it."""
+    """Ranks of any strings within a run of units, from one sum over it."""
 
-    def __init__(self, data: bytes):
-        size = 1 << max(16, len(data).bit_length())
+    def __init__(self, values: np.ndarray):
+        size = 1 << max(16, len(values).bit_length())
         self.back = _powers(size, pow(_BASE, -1, 1 << 64))
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        values = _BYTE[np.frombuffer(data, dtype=np.uint8)]
-        np.cumsum(values * _powers(size, _BASE)[:len(data)], out=self.sums[1:])
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _powers(size, _BASE)[:len(values)], out=self.sums[1:])
 
     def __call__(self, first: np.ndarray, past: np.ndarray) -> np.ndarray:
         rank = (self.sums[past] - self.sums[first]) * self.back[first]
@@ -64,31 +89,32 @@ class Ranks:
         return rank ^ (rank >> np.uint64(32))
 
 
-def gaps(texts: list[bytes]) -> list[tuple[np.ndarray, ...]]:
+def gaps(texts: list[bytes], scale: Scale) -> list[tuple[np.ndarray, ...]]:
     """For each text its gaps as four arrays: rank from the place that stands
     for a gap, rank of the whole, first and last position."""
-    sizes = np.array([len(t) for t in texts])
+    runs = [scale.units(t) for t in texts]
+    sizes = np.array([len(r) for r in runs])
     ends = np.cumsum(sizes)
-    long = np.flatnonzero(sizes >= LENGTH)
+    long = np.flatnonzero(sizes >= scale.length)
     if not len(long):
         return [(np.empty(0, dtype=np.int64),) * 4] * len(texts)
-    ranks = Ranks(b"".join(texts))
-    at = np.arange(ends[-1] - GRAM + 1)
-    least = (ranks(at, at + GRAM) & ~_LOW) | at.astype(np.uint64)
+    ranks = Ranks(np.concatenate(runs))
+    at = np.arange(ends[-1] - scale.gram + 1)
+    least = (ranks(at, at + scale.gram) & ~_LOW) | at.astype(np.uint64)
     width = 1
-    while width < REACH:
-        step = min(width, REACH - width)
+    while width < scale.reach:
+        step = min(width, scale.reach - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    starts = np.concatenate([np.arange(ends[i] - sizes[i], ends[i] - LENGTH + 1) for i in long])
+    starts = np.concatenate([np.arange(ends[i] - sizes[i], ends[i] - scale.length + 1) for i in long])
     place = (least[starts] & _LOW).astype(np.int64)
     change = np.flatnonzero(np.diff(place)) + 1
     first = starts[np.concatenate([[0], change])]
     last = starts[np.concatenate([change - 1, [len(starts) - 1]])]
     place = place[np.concatenate([[0], change])]
-    core = ranks(place, place + LENGTH - REACH + 1).view(np.int64)
+    core = ranks(place, place + scale.length - scale.reach + 1).view(np.int64)
     # the same strings around the same place: the place is part of the rank
-    whole = (ranks(first, last + LENGTH) + (place - first).astype(np.uint64)).view(np.int64)
+    whole = (ranks(first, last + scale.length) + (place - first).astype(np.uint64)).view(np.int64)
     owner = np.searchsorted(ends, first, side="right")
     begins = (ends - sizes)[owner]
     found = core, whole, first - begins, last - begins
@@ -113,25 +139,31 @@ def _arrays(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in names])
 
 
-@F.pandas_udf(_arrays("core", "whole", "first", "last"))
-def gaps_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        for chunk in _chunks(texts):
-            yield pd.DataFrame(gaps(chunk), columns=["core", "whole", "first", "last"])
+def gaps_of(scale: Scale):
+    @F.pandas_udf(_arrays("core", "whole", "first", "last"))
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for chunk in _chunks(texts):
+                yield pd.DataFrame(gaps(chunk, scale), columns=["core", "whole", "first", "last"])
+
+    return of
 
 
-@F.pandas_udf(_arrays("rank", "spot"))
-def strings_of(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
+def strings_of(scale: Scale):
     """Rank of every full-length string in the wanted gaps, and its spot: the
     gap's number and the position in it."""
     def of(text: bytes, gap_list) -> tuple[np.ndarray, np.ndarray]:
-        ranks = Ranks(bytes(text))
+        ranks = Ranks(scale.units(bytes(text)))
         sizes = [g["last"] - g["first"] + 1 for g in gap_list]
         at = np.concatenate([np.arange(g["first"], g["last"] + 1) for g in gap_list])
-        spots = np.concatenate([np.arange(n) + g["gap"] * REACH for n, g in zip(sizes, gap_list)])
-        return ranks(at, at + LENGTH).view(np.int64), spots
+        spots = np.concatenate([np.arange(n) + g["gap"] * scale.reach for n, g in zip(sizes, gap_list)])
+        return ranks(at, at + scale.length).view(np.int64), spots
+
+    @F.pandas_udf(_arrays("rank", "spot"))
+    def every(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([of(*x) for x in zip(texts, wanted)], columns=["rank", "spot"])
 
-    return pd.DataFrame([of(*x) for x in zip(texts, wanted)], columns=["rank", "spot"])
+    return every
 
 
 def _exploded(df: DataFrame, arrays: str, *names: str) -> DataFrame:
@@ -144,42 +176,54 @@ CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_remo
                     T.StructField("n_spans", T.LongType())])
 
 
-def cut_text(text: bytes | None, spans) -> tuple[bytes, int, int]:
-    """The bytes outside the strings that start within the spans, how many went
+def cut_text(text: bytes | None, spans, scale: Scale) -> tuple[bytes, int, int]:
+    """What is outside the strings that start within the spans, how many bytes went
     and in how many runs."""
-    text, kept, past, n = bytes(text or b""), [], 0, 0
-    for first, last in sorted((s["first"], s["last"]) for s in (spans if spans is not None else ())):
-        if first > past or not n:
-            kept.append(text[past:first])
+    text = bytes(text or b"")
+    if spans is None or not len(spans):
+        return text, 0, 0
+    begins, ends = scale.places(text)
+    kept, past, n = [], 0, 0
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
+        if begins[first] > past or not n:
+            kept.append(text[past:begins[first]])
             n += 1
-        past = max(past, last + LENGTH)
+        past = max(past, ends[last + scale.length - 1])
     left = b"".join([*kept, text[past:]])
     return left, len(text) - len(left), n
 
 
-@F.pandas_udf(CUT)
-def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([cut_text(*x) for x in zip(texts, spans)], columns=["kept", "n_removed", "n_spans"])
+def cut(scale: Scale):
+    @F.pandas_udf(CUT)
+    def of(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([cut_text(*x, scale) for x in zip(texts, spans)],
+                            columns=["kept", "n_removed", "n_spans"])
 
+    return of
 
-@F.pandas_udf(T.StringType())
-def text_left(texts: pd.Series, spans: pd.Series) -> pd.Series:
+
+def text_left(scale: Scale):
     """The same as text, without the characters that were cut in half."""
-    return pd.Series([None if x is None else cut_text(x, s)[0].decode("utf-8", "ignore")
-                      for x, s in zip(texts, spans)], index=texts.index, dtype=object)
+    @F.pandas_udf(T.StringType())
+    def of(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else cut_text(x, s, scale)[0].decode("utf-8", "ignore")
+                          for x, s in zip(texts, spans)], index=texts.index, dtype=object)
+
+    return of
 
 
 def _key(id_column: str, text: str) -> Column:
     return F.xxhash64(F.col(id_column), F.coalesce(F.col(text), F.lit(""))).alias("key")
 
 
-def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> DataFrame:
+def repeated(docs: DataFrame, scale: Scale, keep_first: bool, id_column: str, text: str) -> DataFrame:
     """``key`` and ``spans``: the positions of each document where a repeated
     string starts. With ``keep_first``, one place of each string is left out."""
     data = F.col(text).cast("binary")
-    every = _exploded(docs.select(_key(id_column, text), gaps_of(data).alias("gaps")),
+    every = _exploded(docs.select(_key(id_column, text), gaps_of(scale)(data).alias("gaps")),
                       "gaps", "core", "whole", "first", "last")
-    shared = every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # counts in a table of their own, so that Spark can split a string that many rows share
+    shared = settled(every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
     left = settled(every.join(shared, "core"))
     pairs = left.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
@@ -187,18 +231,18 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
     ends = settled(pairs.join(mixed, "core").select("one.*").sort("key", "first")
                    .withColumn("gap", F.monotonically_increasing_id()))
 
-    whole = left.join(pairs.where("n > 1"), ["core", "whole"])
+    whole = left.join(settled(pairs.where("n > 1")), ["core", "whole"])
     if keep_first:
         whole = whole.where("key != one.key OR first != one.first")
     wanted = ends.groupBy("key").agg(F.collect_list(F.struct("gap", "first", "last")).alias("wanted"))
     strings = _exploded(docs.select(_key(id_column, text), data.alias("data")).join(wanted, "key")
-                        .select("key", strings_of("data", "wanted").alias("found")),
+                        .select("key", strings_of(scale)("data", "wanted").alias("found")),
                         "found", "rank", "spot").drop("key")
     again = strings.groupBy("rank").agg(F.count("*").alias("n"), F.min("spot").alias("least")).where("n > 1")
     spots = strings.join(again, "rank")
     if keep_first:
         spots = spots.where("spot != least")
-    at_ends = (spots.select(F.expr(f"spot div {REACH}").alias("gap"), (F.col("spot") % REACH).alias("step"))
+    at_ends = (spots.select(F.expr(f"spot div {scale.reach}").alias("gap"), (F.col("spot") % scale.reach).alias("step"))
                .join(ends.select("gap", "key", "first"), "gap")
                .select("key", (F.col("first") + F.col("step")).alias("first"))
                .withColumn("last", F.col("first")))
@@ -206,30 +250,31 @@ def repeated(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> Da
                    .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
 
-def _with_spans(docs: DataFrame, keep_first: bool, id_column: str, text: str) -> DataFrame:
-    return docs.withColumn("key", _key(id_column, text)).join(
-        repeated(docs, keep_first, id_column, text), "key", "left")
+def _with_spans(docs: DataFrame, scale: Scale, keep_first: bool, id_column: str, text: str) -> DataFrame:
+    """Each row as ``doc``, its text as ``data`` and its ``spans``."""
+    return docs.select(F.struct("*").alias("doc"), F.col(text).cast("binary").alias("data"),
+                       _key(id_column, text)).join(
+        repeated(docs, scale, keep_first, id_column, text), "key", "left")
 
 
 def remove_repeats(docs: DataFrame, keep_first: bool = False, id_column: str = "doc_id",
-                   text: str = "text") -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left of the text), ``n_removed`` and
+                   text: str = "text", scale: Scale = BYTES_400) -> DataFrame:
+    """``docs`` with ``kept`` (the bytes left of the text), ``n_removed`` (bytes) and
     ``n_spans`` (maximal runs removed).
 
-    Texts shorter than ``LENGTH`` bytes stay whole; a null text is empty. A
-    repeated row is a document of its own, so both lose what they share, or
-    neither with ``keep_first``. An existing column with the name of a result is
-    replaced.
+    Texts shorter than a passage stay whole; a null text is empty. A repeated row is
+    a document of its own, so both lose what they share, or neither with
+    ``keep_first``. An existing column with the name of a result is replaced.
     """
-    own = [c for c in docs.columns if c.lower() not in {"kept", "n_removed", "n_spans"}]
-    return (_with_spans(docs, keep_first, id_column, text)
-            .select(*own, cut(F.col(text).cast("binary"), F.col("spans")).alias("cut"))
-            .select(*own, "cut.*"))
+    own = [f"doc.`{c}`" for c in docs.columns if c.lower() not in {"kept", "n_removed", "n_spans"}]
+    return (_with_spans(docs, scale, keep_first, id_column, text)
+            .select("doc", cut(scale)("data", "spans").alias("cut")).select(*own, "cut.*"))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                    scale: Scale = BYTES_400) -> DataFrame:
     """``docs`` whose texts have lost what another document says already; one
     copy of each passage stays. Characters cut in half go; null stays null."""
-    return (_with_spans(docs, True, id_column, text)
-            .withColumn(text, text_left(F.col(text).cast("binary"), F.col("spans")))
-            .select(*docs.columns))
+    return (_with_spans(docs, scale, True, id_column, text)
+            .select("doc", text_left(scale)("data", "spans").alias("left"))
+            .select(*(F.col("left").alias(c) if c == text else f"doc.`{c}`" for c in docs.columns)))

@@ -37,9 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages that also stand elsewhere, but for one copy of each."""
+    """Cuts passages of 50 words or more that also stand elsewhere, but for one
+    copy of each."""
     small_batches(spark)
-    return _documents(repeated_spans.without_repeats(docs)).where("n_chars > 0")
+    left = repeated_spans.without_repeats(docs, scale=repeated_spans.WORDS_50)
+    return _documents(left).where("n_chars > 0")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

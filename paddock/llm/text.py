@@ -54,9 +54,9 @@ def join_spread(rows: DataFrame, values: DataFrame, key: str, parts: int = 64) -
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Has Spark pass texts to Python 8 MB at a time: a batch of long texts,
+    """Has Spark pass texts to Python 2 MB at a time: a batch of long texts,
     with what is made of it, must fit beside the executor's own memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,9 +17,10 @@ from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
 from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, reset, seasons, writes
-from paddock.plans.catch_up import catch_up
+from paddock.plans.catch_up import FREE_FEEDS, catch_up
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
-from paddock.plans.warehouse import current_state, lakehouse_root, scratch_lakehouse
+from paddock.plans.restate import standing_at
+from paddock.plans.warehouse import current_state, feed_state, lakehouse_root, scratch_lakehouse
 from paddock.sources.feeds import TableFeeds
 from paddock.sources import catalog
 
@@ -31,7 +32,8 @@ def _state(spark: SparkSession, folder: str) -> Lakehouse:
 
 
 def _processed(spark, folder, name) -> DataFrame:
-    return processed(_state(spark, folder), name)
+    lake = feed_state(spark, folder, name) if name in FREE_FEEDS else _state(spark, folder)
+    return processed(lake, name)
 
 
 def _presentation(spark, folder, spec) -> DataFrame:
@@ -110,6 +112,13 @@ def refresh_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     return _presentation(spark, folder, DRIVER_STANDINGS_TABLE)
 
 
+def past_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole driver standings as published after each delivery."""
+    lake = _state(spark, folder)
+    stood = standing_at(lake.table(DRIVER_STANDINGS_TABLE), list(control.applied_deliveries(lake)))
+    return stood.withColumnRenamed("as_of", "file_date")
+
+
 def refresh_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     return _presentation(spark, folder, CONSTRUCTOR_STANDINGS_TABLE)
 
@@ -205,7 +214,7 @@ def preview_race_results(spark: SparkSession, folder: str, n: int = 10) -> DataF
 
 
 def scored_rows_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.scored_rows_per_delivery(_state(spark, folder))
+    return audits.scored_rows_per_delivery(_state(spark, folder), TableFeeds(spark, folder))
 
 
 def stale_scores_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from paddock import feeds
@@ -199,6 +199,25 @@ class Table:
         """Keep what a delivery writes; redoing the delivery replaces it."""
         rows.write.mode("overwrite").parquet(f"{self.versions}/delivery={delivery}")
 
+    def read_versions(self) -> DataFrame:
+        """Every row that a delivery wrote, overwritten ones included, with its
+        ``delivery``."""
+        columns = StructType([*self.stored_schema.fields, StructField("delivery", StringType())])
+        return self.lake.spark.read.schema(columns).parquet(self.versions)
+
+    def written_by(self, delivery: str) -> DataFrame:
+        """The delivery's rows that no later one has replaced.
+
+        Only partitions the delivery wrote to are read, as far as they are known
+        (those of deliveries that came in parts aren't).
+        """
+        rows = self.read_stored().where(F.col("file_date") == F.lit(delivery))
+        try:
+            kept = self.lake.spark.read.parquet(f"{self.versions}/delivery={delivery}")
+        except AnalysisException:
+            return rows
+        return rows.where(partition_filter(self.partition, touched_values(kept, self.partition)))
+
     def forget(self) -> None:
         """Forget the rows that deliveries wrote, once the table itself is gone."""
         self._finish_stage()

@@ -19,6 +19,7 @@ table, which begins with ``Table.recover``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Sequence
 
 from pyspark import StorageLevel
@@ -119,7 +120,8 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     table.recover()
     key = list(table.spec.key)
     part = table.partition
-    now = now if now is not None else F.current_timestamp()
+    # one value for the table and the kept version
+    now = now if now is not None else F.lit(datetime.now(timezone.utc))
     public = table.spec.columns
     src = source.select(*[c for c in public if c not in ("created_date", "updated_date")])
     if part == RACE_BUCKET:
@@ -128,7 +130,7 @@ def upsert_columns(table: Table, source: DataFrame, *, update: Sequence[str],
     try:
         source_rows, touched = require_unique_keys(
             src, key, f"upsert into {table.spec.name}", collect=part)
-        table.keep_version(src, delivery)
+        table.keep_version(src.withColumn("created_date", now), delivery)
         created = table.create_if_missing()
         if source_rows == 0:
             return UpsertStats(0, table.count(), 0, created)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import feeds
-from paddock.feeds import FEED_ORDER, FEEDS
-from paddock.lakehouse import Lakehouse
+from paddock.feeds import CALCULATED_RACE_RESULTS_TABLE, FEED_ORDER, FEEDS, RESULTS_TABLE
+from paddock.lakehouse import Lakehouse, touched_values
 from paddock.operators import keys
 from paddock.plans import control
+from paddock.plans.restate import standing_at
 
 # Key of each feed whose conflicting rows a delivery profile reports.
 PROFILE_KEYS = {
@@ -199,15 +200,31 @@ def describe_layers(lake: Lakehouse) -> DataFrame:
 
 
 def load_log(lake: Lakehouse) -> DataFrame:
-    return control.read_log(lake, "load_log")
+    return control.read_log(lake, "feed_loads")
 
 
 def refresh_log(lake: Lakehouse) -> DataFrame:
     return control.read_log(lake, "refresh_log")
 
 
-def scored_rows_per_delivery(lake: Lakehouse) -> DataFrame:
-    return control.read_log(lake, "score_log")
+def scored_rows_per_delivery(lake: Lakehouse, source) -> DataFrame:
+    """Per delivery: scored rows it brought, the scored table's size after it, and
+    the size that a rebuild would have had then.
+
+    The last is worked out afterwards, from the results that each delivery wrote (a
+    row counts until the delivery that overwrote it) and the snapshots in ``source``.
+    """
+    log = control.read_log(lake, "refresh_log").where(
+        F.col("table_name") == CALCULATED_RACE_RESULTS_TABLE.name)
+    stood = (standing_at(lake.table(RESULTS_TABLE), touched_values(log, "file_date"))
+             .where(F.col("position").between(1, 10)).withColumn("file_date", F.col("as_of")))
+    for feed, column in (("races", "race_id"), ("drivers", "driver_id"), ("constructors", "constructor_id")):
+        listed = source.feed(feed).select(F.col(FEEDS[feed].raw_key[0]).alias(column), "file_date")
+        stood = stood.join(listed, [column, "file_date"], "left_semi")
+    rebuilt = stood.groupBy("file_date").agg(F.count("*").alias("rebuild_rows"))
+    return log.join(rebuilt, "file_date", "left").select(
+        "file_date", F.col("source_rows").alias("batch_rows"), "table_rows",
+        F.coalesce("rebuild_rows", F.lit(0).cast("long")).alias("rebuild_rows"))
 
 
 def results_change_log(lake: Lakehouse) -> DataFrame:

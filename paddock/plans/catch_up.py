@@ -13,15 +13,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from paddock.feeds import FEEDS, PRESENTATION_TABLES
+from paddock.feeds import FEED_ORDER, FEEDS, PRESENTATION_TABLES
 from paddock.lakehouse import Lakehouse
 from paddock.plans import control
 from paddock.plans.ingest import load_delivery
 from paddock.plans.presentation import refresh_presentation_layer
-from paddock.plans.restate import checksums, record_checksums
+from paddock.plans.restate import Checksums, checksums, record_checksums, recorded_checksums
 
 log = logging.getLogger(__name__)
 
+#: Feeds that no presentation table reads, so they may run ahead of the others.
+FREE_FEEDS = ("pit_stops", "lap_times", "qualifying")
+
 
 def pending_deliveries(all_dates: list[str], applied: dict[str, int]) -> list[str]:
     latest = max(applied) if applied else None
@@ -29,8 +32,10 @@ def pending_deliveries(all_dates: list[str], applied: dict[str, int]) -> list[st
             if d not in applied and (latest is None or d > latest)]
 
 
-def catch_up(lake: Lakehouse, source, data_source: str = "feed") -> DataFrame:
-    """Apply every pending delivery; returns the record (file_date, seq)."""
+def catch_up(lake: Lakehouse, source, data_source: str = "feed",
+             only: tuple[str, ...] = FEED_ORDER) -> DataFrame:
+    """Apply every pending delivery, or ``only`` some feeds of each; returns the record
+    (file_date, seq). The presentation tables need all but laps, stops and qualifying."""
     all_dates = source.deliveries()
     applied = control.applied_deliveries(lake)
     skipped = [d for d in all_dates if d not in applied and applied and d < max(applied)]
@@ -41,10 +46,30 @@ def catch_up(lake: Lakehouse, source, data_source: str = "feed") -> DataFrame:
         for spec in (*(f.table for f in FEEDS.values()), *PRESENTATION_TABLES):
             if spec.partition:
                 lake.table(spec).recover()
-    sums = checksums(source) if pending else {}
+    sums = checksums(source, only, pending) if pending else {}
     for file_date in pending:
-        load_delivery(lake, source, file_date, data_source)
+        _load_new(lake, source, file_date, data_source, only, sums)
         refresh_presentation_layer(lake, file_date)
-        record_checksums(lake, file_date, sums)
         control.record_applied(lake, file_date, all_dates.index(file_date) + 1)
     return control.read_log(lake, "applied_deliveries").select("file_date", "seq")
+
+
+def catch_up_feed(lake: Lakehouse, source, feed: str, data_source: str = "feed") -> None:
+    """Load every pending delivery of one of the ``FREE_FEEDS``, whatever the state of
+    the other feeds; ``catch_up`` won't load these rows again."""
+    if feed not in FREE_FEEDS:
+        raise ValueError(f"{feed} can't run ahead: presentation tables read it")
+    pending = pending_deliveries(source.deliveries(), control.applied_deliveries(lake))
+    sums = checksums(source, (feed,), pending) if pending else {}
+    for file_date in pending:
+        _load_new(lake, source, file_date, data_source, (feed,), sums)
+
+
+def _load_new(lake: Lakehouse, source, file_date: str, data_source: str, only: tuple[str, ...],
+              sums: Checksums) -> None:
+    """Load the feeds of a delivery that haven't been loaded as they are now."""
+    loaded = recorded_checksums(lake)
+    new = tuple(feed for feed in only if (file_date, feed) not in loaded
+                or loaded[file_date, feed] != sums.get((file_date, feed)))
+    load_delivery(lake, source, file_date, data_source, new)
+    record_checksums(lake, file_date, {k: v for k, v in sums.items() if k[1] in new})

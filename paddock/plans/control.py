@@ -1,8 +1,8 @@
 """Durable run records kept beside the layers: which deliveries were applied,
 and per-delivery logs of what each load and refresh wrote.
 
-Each log holds one folder per delivery (``<log>/file_date=<F>/``), replaced
-whole when a delivery is redone, so logs never double-count.
+Each log holds one folder per delivery (``<log>/file_date=<F>/``), or one per
+delivery and feed, replaced whole when it is redone, so logs never double-count.
 """
 
 from __future__ import annotations
@@ -16,17 +16,16 @@ from paddock.lakehouse import Lakehouse
 from paddock.schemas import schema
 
 LOG_SCHEMAS = {
-    "load_log": schema(
+    "feed_loads": schema(
         "file_date STRING, table_name STRING, batch_rows BIGINT, table_rows BIGINT"),
     "refresh_log": schema(
         "file_date STRING, table_name STRING, source_rows BIGINT, table_rows BIGINT"),
-    "score_log": schema(
-        "file_date STRING, batch_rows BIGINT, table_rows BIGINT, rebuild_rows BIGINT"),
+    "season_ranges": schema("file_date STRING, race_year INT, race_bucket BIGINT"),
     "results_change_log": schema(
         "file_date STRING, result_id BIGINT, race_id BIGINT, old_position INT, "
         "new_position INT, old_points DOUBLE, new_points DOUBLE"),
     "results_change_log_done": schema("file_date STRING, seq INT"),
-    "delivery_checksums": schema(
+    "feed_checksums": schema(
         "file_date STRING, feed STRING, row_count BIGINT, digest STRING"),
     "applied_deliveries": schema(
         "file_date STRING, seq INT, applied_at TIMESTAMP"),
@@ -50,17 +49,22 @@ def log_has_rows(lake: Lakehouse, name: str, file_date: str) -> bool:
         return False
 
 
-def write_log_frame(lake: Lakehouse, name: str, file_date: str, rows: DataFrame) -> None:
-    """Replace one delivery's entry of a log."""
+def write_log_frame(lake: Lakehouse, name: str, file_date: str, rows: DataFrame,
+                    by: str | None = None) -> None:
+    """Replace one delivery's entry of a log. One kept apart ``by`` a column, such as
+    the feed, loses only the parts that ``rows`` holds."""
     cols = [f.name for f in _without_date(LOG_SCHEMAS[name]).fields]
-    (rows.select(*cols).hint("rebalance").write.mode("overwrite")
-     .parquet(log_folder(lake, name, file_date)))
+    writer = rows.select(*cols).hint("rebalance").write.mode("overwrite")
+    if by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    writer.parquet(log_folder(lake, name, file_date))
 
 
-def write_log(lake: Lakehouse, name: str, file_date: str, rows: list[tuple]) -> None:
+def write_log(lake: Lakehouse, name: str, file_date: str, rows: list[tuple],
+              by: str | None = None) -> None:
     df = lake.spark.createDataFrame(rows, LOG_SCHEMAS[name]) if rows else \
         lake.spark.createDataFrame([], LOG_SCHEMAS[name])
-    write_log_frame(lake, name, file_date, df)
+    write_log_frame(lake, name, file_date, df, by)
 
 
 def read_log(lake: Lakehouse, name: str) -> DataFrame:

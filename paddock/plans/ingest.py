@@ -122,9 +122,8 @@ def load_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "f
             failures.append(f"{feed}: {exc}")
     if failures:
         raise LoadError(f"delivery {file_date} failed for " + "; ".join(failures))
-    if only == FEED_ORDER:
-        control.write_log(lake, "load_log", file_date, [
-            (r.file_date, r.table_name, r.batch_rows, r.table_rows) for r in reports])
+    control.write_log(lake, "feed_loads", file_date, [
+        (r.file_date, r.table_name, r.batch_rows, r.table_rows) for r in reports], by="table_name")
     return reports
 
 

@@ -8,8 +8,9 @@
   with different points scales compare, merged so that a match updates only
   the position, points and score.
 
-Each refresh reads only what the delivery needs: results of that delivery,
-and whole seasons (partition-pruned) for the standings.
+Each refresh reads only what the delivery needs: the partitions it wrote, and for
+the standings those that hold its seasons. ``race_results`` is split by race and not
+by season, so a small table, ``season_ranges``, tells where each season's races are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from paddock import feeds
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
-                           DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE)
+                           DRIVER_STANDINGS_TABLE, RACE_BUCKET, RACE_RESULTS_TABLE,
+                           RESULTS_TABLE)
 from paddock.lakehouse import Lakehouse, partition_filter, touched_values
 from paddock.operators.upsert import upsert_all, upsert_columns
 from paddock.plans import control
@@ -62,7 +64,7 @@ def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 def race_results_source(lake: Lakehouse, file_date: str, at: Column | None = None) -> DataFrame:
     """One delivery's stored results, widened, stamped with the refresh time."""
-    results = processed(lake, "results").where(F.col("file_date") == F.lit(file_date))
+    results = lake.table(RESULTS_TABLE).written_by(file_date)
     wide = widen_results(results, processed(lake, "races"), processed(lake, "circuits"),
                          processed(lake, "drivers"), processed(lake, "constructors"))
     return wide.withColumn("created_date", at if at is not None else F.current_timestamp())
@@ -111,7 +113,7 @@ def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
 
 
 def calculated_source(lake: Lakehouse, file_date: str) -> DataFrame:
-    results = processed(lake, "results").where(F.col("file_date") == F.lit(file_date))
+    results = lake.table(RESULTS_TABLE).written_by(file_date)
     return scored_rows(results, processed(lake, "drivers"), processed(lake, "constructors"),
                        processed(lake, "races"))
 
@@ -127,20 +129,33 @@ def rebuilt_scores(lake: Lakehouse, at: Column | None = None) -> DataFrame:
 
 
 def refresh_race_results(lake: Lakehouse, file_date: str):
-    src = race_results_source(lake, file_date)
-    return upsert_all(lake.table(RACE_RESULTS_TABLE), src, delivery=file_date)
+    table = lake.table(RACE_RESULTS_TABLE)
+    stats = upsert_all(table, race_results_source(lake, file_date), delivery=file_date)
+    written = {file_date: table.written_by(file_date)}
+    if control.read_log(lake, "season_ranges").isEmpty():
+        written["earlier"] = table.read_stored()  # filled before its seasons were recorded
+    for entry, rows in written.items():
+        control.write_log_frame(lake, "season_ranges", entry,
+                                rows.select("race_year", RACE_BUCKET).distinct())
+    return stats
 
 
 def touched_seasons(lake: Lakehouse, file_date: str) -> list:
-    rr = lake.table(RACE_RESULTS_TABLE).read()
-    return touched_values(rr.where(F.col("file_date") == F.lit(file_date)), "race_year")
+    """The seasons of the races that a delivery wrote."""
+    return touched_values(lake.table(RACE_RESULTS_TABLE).written_by(file_date), "race_year")
+
+
+def season_rows(lake: Lakehouse, seasons: list) -> DataFrame:
+    """All race results of some seasons, read from the partitions that hold them."""
+    ranges = control.read_log(lake, "season_ranges").where(partition_filter("race_year", seasons))
+    return lake.table(RACE_RESULTS_TABLE).read_stored().where(
+        partition_filter(RACE_BUCKET, touched_values(ranges, RACE_BUCKET))
+        & partition_filter("race_year", seasons))
 
 
 def _refresh_standings(lake: Lakehouse, file_date: str, spec, build):
-    table = lake.table(spec)
-    seasons = touched_seasons(lake, file_date)
-    rows = lake.table(RACE_RESULTS_TABLE).read().where(partition_filter("race_year", seasons))
-    return upsert_all(table, build(rows), delivery=file_date)
+    rows = season_rows(lake, touched_seasons(lake, file_date))
+    return upsert_all(lake.table(spec), build(rows), delivery=file_date)
 
 
 def refresh_driver_standings(lake: Lakehouse, file_date: str):
@@ -187,16 +202,13 @@ def refresh_presentation_layer(lake: Lakehouse, file_date: str) -> list[tuple]:
 
     The steps run in order, race_results first, since the standings read it;
     the first failure ends the refresh. Logs per table the rows upserted and the
-    table size after, and for the score table also the size of a full rebuild.
+    table size after.
     """
     lake.create_layers((feeds.PRESENTATION,))
     stats = {name: _run_step(lake, file_date, name, step) for name, step in PRESENTATION_STEPS}
     rows = [(file_date, name, stats[name].source_rows, stats[name].table_rows)
             for name, _ in PRESENTATION_STEPS]
     control.write_log(lake, "refresh_log", file_date, rows)
-    scored = stats["calculated_race_results"]
-    control.write_log(lake, "score_log", file_date, [
-        (file_date, scored.source_rows, scored.table_rows, rebuilt_scores(lake).count())])
     return rows
 
 

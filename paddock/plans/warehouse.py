@@ -15,11 +15,11 @@ from pyspark.sql import SparkSession, functions as F
 
 from paddock.feeds import FEED_ORDER
 from paddock.lakehouse import Lakehouse
-from paddock.plans.catch_up import catch_up
+from paddock.plans.catch_up import catch_up, catch_up_feed
 from paddock.session import shared_root
 from paddock.sources.feeds import TableFeeds
 
-_READY: dict[tuple[str, str], Lakehouse] = {}
+_READY: dict[tuple[str, ...], Lakehouse] = {}
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -51,6 +51,19 @@ def current_state(spark: SparkSession, folder: str, data_source: str = "feed") -
     return lake
 
 
+def feed_state(spark: SparkSession, folder: str, feed: str, data_source: str = "feed") -> Lakehouse:
+    """The same lakehouse with every delivery applied of one feed at least, so that its
+    queries wait for no other feed and work although another can't be loaded."""
+    root = lakehouse_root(spark, folder, "state")
+    for ready in ((root, data_source), (root, data_source, feed)):
+        if ready in _READY:
+            return _READY[ready]
+    lake = Lakehouse(spark, root)
+    catch_up_feed(lake, TableFeeds(spark, folder), feed, data_source)
+    _READY[(root, data_source, feed)] = lake
+    return lake
+
+
 def scratch_lakehouse(spark: SparkSession, folder: str, purpose: str) -> Lakehouse:
     """A separate lakehouse for jobs that must not touch the current state
     (full reloads, rebuilds, alternative write modes)."""

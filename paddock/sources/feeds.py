@@ -110,5 +110,5 @@ class FrameFeeds:
 
     def deliveries(self) -> list[str]:
         dates = reduce(DataFrame.unionByName,
-                       [self.feed(f).select("file_date") for f in FEED_ORDER]).distinct()
+                       [df.select("file_date") for df in self.frames.values()]).distinct()
         return sorted(r[0] for r in dates.collect() if r[0] is not None)

@@ -7,6 +7,7 @@ from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_TABLE)
 from paddock.lakehouse import Lakehouse
 from paddock.plans import control, presentation
+from paddock.plans.audits import scored_rows_per_delivery
 from paddock.plans.catch_up import catch_up
 from paddock.plans.ingest import load_delivery
 from paddock.plans.presentation import refresh_presentation_layer
@@ -35,10 +36,22 @@ def test_row_counts_after_each_delivery(lake):
 def test_rebuild_clears_the_stale_score(lake):
     assert presentation.rebuilt_scores(lake).count() == 9
     log = {r.file_date: (r.batch_rows, r.table_rows, r.rebuild_rows)
-           for r in control.read_log(lake, "score_log").collect()}
+           for r in scored_rows_per_delivery(lake, golden_feeds(lake.spark)).collect()}
     assert log == {DATES[0]: (6, 6, 6), DATES[1]: (3, 9, 9), DATES[2]: (2, 10, 9)}
 
 
+def test_standings_read_only_partitions_with_their_seasons(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "ranges"), race_bucket_width=1)
+    for d in DATES[:2]:
+        load_delivery(lake, golden_feeds(spark), d)
+        refresh_presentation_layer(lake, d)
+    assert presentation.touched_seasons(lake, DATES[1]) == [2021]
+    rows = presentation.season_rows(lake, [2021])
+    assert {r.race_id for r in rows.collect()} == {3}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "race_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_driver_standings_with_ties(lake):
     got = {(r.race_year, r.driver_name): (r.total_points, r.wins, r.rank)
            for r in lake.table(DRIVER_STANDINGS_TABLE).read().collect()}

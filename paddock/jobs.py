@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, reset, seasons, writes
+from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, reset, seasons, strategy, strength, writes
 from paddock.plans.catch_up import FREE_FEEDS, catch_up
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.restate import standing_at
@@ -306,6 +306,16 @@ def overtakes_per_driver(spark: SparkSession, folder: str) -> DataFrame:
                                      _processed(spark, folder, "pit_stops"))
 
 
+def clean_race_pace(spark: SparkSession, folder: str) -> DataFrame:
+    return strategy.clean_race_pace(_processed(spark, folder, "lap_times"),
+                                    _processed(spark, folder, "pit_stops"))
+
+
+def undercuts(spark: SparkSession, folder: str, window: int = 5) -> DataFrame:
+    return strategy.undercuts(_processed(spark, folder, "lap_times"),
+                              _processed(spark, folder, "pit_stops"), window)
+
+
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     return laps.circuit_lap_records(_processed(spark, folder, "lap_times"),
                                     _processed(spark, folder, "races"))
@@ -344,6 +354,17 @@ def season_champions(spark: SparkSession, folder: str) -> DataFrame:
                                     seasons.constructor_season_standings(rr))
 
 
+def champions_by_points_scale(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.champions_by_points_scale(_processed(spark, folder, "results"),
+                                             _processed(spark, folder, "races"),
+                                             season_points_scale_audit(spark, folder))
+
+
+def driver_and_car_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return strength.driver_and_car_strength(_processed(spark, folder, "results"),
+                                            _processed(spark, folder, "races"))
+
+
 def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.driver_career_summary(_race_results(spark, folder))
 

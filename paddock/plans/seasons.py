@@ -36,6 +36,36 @@ def season_champions(driver_standings: DataFrame, constructor_standings: DataFra
     return drivers.unionByName(teams)
 
 
+def champions_by_points_scale(results: DataFrame, races: DataFrame, scale: DataFrame) -> DataFrame:
+    """Champion drivers of every season under the points scale of every season, and
+    whether the title changes hands by it.
+
+    ``scale`` is what :func:`paddock.plans.audits.season_points_scale_audit` returns; places
+    it doesn't list earn nothing. Places are counted per driver and season first, so
+    what meets the scales no longer grows with the races. Tied champions all appear.
+    """
+    # every driver also has one finish in a place apart (listed = false), worth 0 in every
+    # scale, so that drivers without a listed place still have a total
+    places = (results.where(F.col("driver_id").isNotNull())
+              .join(races.select("race_id", "race_year"), "race_id")
+              .groupBy("race_year", "driver_id", "position").agg(F.count(F.lit(1)).alias("n")))
+    apart = places.select("race_year", "driver_id").distinct().select(
+        "*", F.lit(False).alias("listed"), F.lit(0).alias("position"), F.lit(1).cast("long").alias("n"))
+    worth = scale.select(F.col("race_year").alias("scale_year"), F.lit(True).alias("listed"),
+                         "position", "usual_points").distinct()
+    nothing = scale.select(F.col("race_year").alias("scale_year"), F.lit(False).alias("listed"),
+                           F.lit(0).alias("position"), F.lit(0.0).alias("usual_points")).distinct()
+    totals = (places.withColumn("listed", F.lit(True)).unionByName(apart)
+              .join(worth.unionByName(nothing), ["listed", "position"])
+              .groupBy("race_year", "scale_year", "driver_id")
+              .agg(F.sum(F.col("n") * F.col("usual_points")).alias("points")))
+    first = F.rank().over(Window.partitionBy("race_year", "scale_year").orderBy(F.desc("points")))
+    best = totals.withColumn("place", first).where(F.col("place") == 1).drop("place")
+    own = F.max(F.col("scale_year") == F.col("race_year")).over(
+        Window.partitionBy("race_year", "driver_id"))
+    return best.select("race_year", "scale_year", "driver_id", "points", (~own).alias("changed"))
+
+
 def _pos(lo: int, hi: int):
     return F.col("position").between(lo, hi)
 

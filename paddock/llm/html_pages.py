@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from itertools import cycle, islice
 
+#: Their number is odd, so that each comes up in every place of the two-part patterns below.
 SENTENCES = [
     "The town council met on Monday to discuss the new bridge over the river.",
     "Rain.", "He agreed, and the work began in the spring of that year, when the roads were dry.",
@@ -17,6 +18,7 @@ SENTENCES = [
     "It is not known who built the older of the two towers.", "Why now?",
     "Readers of the first volume will know the story of the lighthouse and its keeper, who left one "
     "night without a word and was seen again only after the war, in another country.",
+    "Nobody had told the ferryman, so he waited until dark.",
 ]
 
 #: Main text: what opens it, how a paragraph is written, and what closes it.
@@ -34,6 +36,11 @@ ARTICLES = [
     ("<div class='main'><div class='text' data-main>", "<p>{0}</p><pre>{1}</pre>", "</div></div>"),
     ("<article data-main><h1>{0}</h1>", "<p>{0}</p><figure><img src='a'><figcaption>{1}</figcaption></figure>"
      "<table><tr><td>{1}</td><td>{0}</td></tr></table>", "</article>"),
+    # without an element or class that names it
+    ("<div data-main><h1>{0}</h1>", "<p>{0}</p>", "</div>"),
+    ("<h1 data-main>{0}</h1>", "<p data-main>{0}</p>", ""),
+    ("<table><tr><td data-main><h1>{0}</h1>", "<p>{0}</p>", "</td></tr></table>"),
+    ("<div data-main><div><h2>{0}</h2>", "<p>{0}</p><p>{1}</p>", "</div></div>"),
 ]
 
 BEFORE = [
@@ -47,6 +54,9 @@ BEFORE = [
     "<div class='banner promo'><p>{0}</p></div>",
     "<div role='navigation' class='navbar'><a href='/a'>{0}</a><a href='/b'>{1}</a></div>",
     "<div class='notice alert'>{0}</div>",
+    "<div><a href='/a'>{1}</a> <a href='/b'>x</a> <a href='/c'>{0}</a></div>",
+    "<ul><li><a href='/a'>{1}</a></li><li><a href='/b'>x</a></li></ul>",
+    "<table><tr><td><a href='/a'>{1}</a> <a href='/b'>{0}</a></td></tr></table>",
 ]
 
 AFTER = [
@@ -71,7 +81,7 @@ WITHIN = ["", "", "", "<div class='ad' data-other>{0}</div>", "",
           "<footer data-other><p>{0}</p></footer>", "<form class='newsletter' data-other><p>{0}</p></form>"]
 
 
-def labelled_pages(count: int = 120) -> list[str]:
+def labelled_pages(count: int = 240) -> list[str]:
     """``count`` pages, each another mixture of the parts and of 1 to 12
     paragraphs."""
     said = cycle(SENTENCES)

@@ -38,14 +38,18 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 
 @dataclass
 class Node:
-    """An element that lays out the page, with the characters of its own text."""
+    """An element that lays out the page, ``within`` another by tag, with the
+    characters of its own text, and of all text in it."""
 
     parent: int
+    within: str
     tag: str
     words: tuple[str, ...]
     main: bool
     chars: int = 0
     linked: int = 0
+    all_chars: int = 0
+    all_linked: int = 0
 
 
 class Page(HTMLParser):
@@ -53,13 +57,19 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node(-1, "page", (), False)]
+        self.nodes = [Node(-1, "", "page", (), False)]
         self.blocks: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.hidden = self.links = 0
         self.fresh = True
         self.feed(html)
         self.close()
+        for node in reversed(self.nodes):
+            node.all_chars += node.chars
+            node.all_linked += node.linked
+            if node.parent >= 0:
+                self.nodes[node.parent].all_chars += node.all_chars
+                self.nodes[node.parent].all_linked += node.all_linked
 
     def _leave(self, depth: int) -> None:
         """Closes the elements from ``depth`` on."""
@@ -93,7 +103,8 @@ class Page(HTMLParser):
             given = dict(attrs)
             named = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
             main = ("data-main" in given or self.nodes[at].main) and "data-other" not in given
-            self.nodes.append(Node(at, tag, tuple(set(re.findall(r"[a-z]+", named.lower()))), main))
+            words = tuple(set(re.findall(r"[a-z]+", named.lower())))
+            self.nodes.append(Node(at, self.nodes[at].tag, tag, words, main))
             at = len(self.nodes) - 1
             self.fresh = True
         self.open.append((tag, at))
@@ -125,7 +136,12 @@ class Page(HTMLParser):
 
 def features(node: Node) -> list[str]:
     """What speaks for or against a node by itself."""
-    known = [f"<{node.tag}>", *(f".{w}" for w in node.words)]
+    known = [f"<{node.tag}>", f"<{node.within}><{node.tag}>", *(f".{w}" for w in node.words)]
+    if not node.words:
+        known.append(f"<{node.tag}> unnamed")
+    if node.all_chars > node.chars:
+        held = "links" if 2 * node.all_linked > node.all_chars else "text"
+        known.append(f"<{node.tag}> holds {held}")
     if node.chars:
         known.append("linked" if 2 * node.linked > node.chars else "text")
         known.append("long" if node.chars > 80 else "short")

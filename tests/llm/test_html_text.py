@@ -49,6 +49,24 @@ def test_a_messy_page():
         "Fish & chips\n\nOne two three. four\n\nFive <six> é!\n\nBe.")
 
 
+SAID = ["New bridge", "The council met on Monday to talk about the bridge over the river, which had been shut.",
+        "Work will begin when the roads are dry."]
+STORY = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*SAID)
+MENU = "<a href='/'>Home</a> <a href='/n'>News</a> <a href='/s'>Sport</a>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div>{MENU}</div><div>{STORY}</div></body>",
+    f"<body><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>{STORY}</body>",
+    f"<body><table><tr><td>{MENU}</td><td>{STORY}</td></tr></table></body>",
+    f"<body><div class='top'>{MENU}</div><div class='col'><div>{STORY}</div></div>"
+    "<div class='sidebar'><p>Read more of this tomorrow.</p></div></body>",
+    f"<body><nav>{MENU}</nav>{STORY}<aside><p>Read more.</p></aside><footer>&copy; 2020</footer></body>",
+])
+def test_short_pages_that_name_no_article(page):
+    assert main_text(page, trained()) == "\n\n".join(SAID)
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = spark.createDataFrame(
         [(1, None, "x"), (2, "", "x"), (3, "<<<>>", "x"), (4, "<article><p>" + "word " * 50_000, "x"), (4, MESSY, "x")],

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import (CALCULATED_RACE_RESULTS_TABLE, CONSTRUCTOR_STANDINGS_TABLE,
                            DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE, RESULTS_BY_RACE)
 from paddock.lakehouse import Lakehouse
-from paddock.plans import audits, control, history, laps, presentation, quarantine, reports, reset, seasons, strategy, strength, writes
+from paddock.plans import (audits, control, documents, history, laps, presentation, quarantine, reports, reset, seasons,
+                           strategy, strength, writes)
 from paddock.plans.catch_up import FREE_FEEDS, catch_up
 from paddock.plans.ingest import load_full_history as _load_full_history, processed
 from paddock.plans.restate import standing_at
@@ -169,6 +170,11 @@ def reset_and_replay(spark: SparkSession, folder: str) -> DataFrame:
     return reset.reset_and_replay(lake, source)
 
 
+def publish_race_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race as one JSON document, published delivery by delivery."""
+    return documents.load_and_publish(_fresh(spark, folder, "documents"), TableFeeds(spark, folder))
+
+
 def races_by_year_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Processed races written one folder per season and read back."""
     target = f"{lakehouse_root(spark, folder, 'races-by-year')}/{uuid.uuid4().hex}"

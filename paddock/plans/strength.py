@@ -91,7 +91,7 @@ def driver_and_car_strength(results: DataFrame, races: DataFrame) -> DataFrame:
         F.struct(F.lit(0.0).alias("label"), behind.alias("plus"), ahead.alias("minus")))))
     model = LogisticRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=1.0,
-        maxIter=2000, tol=1e-13).fit(told.select("label", "weight", vector("plus", "minus").alias("features")))
+        maxIter=2000, tol=1e-12).fit(told.select("label", "weight", vector("plus", "minus").alias("features")))
     alone = entities.withColumn("features", vector(F.array("index"), F.array().cast("array<int>")))
     return _strengths(model.transform(alone), F.exp(vector_to_array("rawPrediction")[1]))
 

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import DATES, golden_feeds
-from paddock.feeds import DRIVER_STANDINGS_TABLE, LAP_TIMES_TABLE, PRESENTATION_TABLES
+from paddock.feeds import DRIVER_STANDINGS_TABLE, FEEDS, LAP_TIMES_TABLE, PRESENTATION_TABLES
 from paddock.lakehouse import Lakehouse
-from paddock.plans.catch_up import catch_up, catch_up_feed
+from paddock.plans.catch_up import catch_up, catch_up_feed, catch_up_presentation
 from paddock.plans.ingest import LoadError
 from paddock.plans.restate import as_of, standing_at
 from paddock.sources.feeds import FrameFeeds
@@ -45,3 +45,21 @@ def test_a_feed_runs_ahead_and_earlier_states_stay_readable(spark, tmp_path):
         assert rows(as_of(table, "2020-01-01")) == []
     stood = standing_at(lake.table(DRIVER_STANDINGS_TABLE), list(DATES))
     assert rows(stood.where(F.col("as_of") == DATES[1]).drop("as_of")) == then[DRIVER_STANDINGS_TABLE]
+
+
+def test_the_presentation_layer_needs_no_laps(spark, tmp_path):
+    source = golden_feeds(spark)
+    whole, early = (Lakehouse(spark, str(tmp_path / n), database_prefix=f"{n}_") for n in ("whole", "early"))
+    catch_up(whole, source)
+    catch_up_presentation(early, source)
+    assert not early.table(FEEDS["lap_times"].table).exists()
+
+    def same(specs):
+        for spec in specs:
+            here, there = (sorted(map(str, lake.table(spec).read().drop(
+                "created_date", "updated_date", "ingestion_date").collect())) for lake in (early, whole))
+            assert here == there, spec.name
+
+    same(PRESENTATION_TABLES)
+    catch_up(early, source)
+    same([*PRESENTATION_TABLES, *(feed.table for feed in FEEDS.values())])

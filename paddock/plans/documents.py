@@ -12,8 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.feeds import (FEED_ORDER, LAP_TIMES_TABLE, PIT_STOPS_TABLE, PRESENTATION, RACE_BUCKET, TableSpec,
-                           race_bucket)
+from paddock.feeds import (FEED_ORDER, LAP_TIMES_TABLE, PIT_STOPS_TABLE, PRESENTATION, RACE_BUCKET, TableSpec)
 from paddock.lakehouse import Lakehouse, partition_filter, touched_values
 from paddock.plans.ingest import load_delivery, processed
 from paddock.schemas import schema
@@ -38,7 +37,7 @@ def _in_order(order: list[Column], value: Column) -> Column:
 
 def _listed(lake: Lakehouse, spec: TableSpec, chosen: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """One list per car of the chosen races, read from their partitions only."""
-    ranges = touched_values(chosen.select(race_bucket(lake.race_bucket_width).alias(RACE_BUCKET)), RACE_BUCKET)
+    ranges = touched_values(chosen.select(lake.table(spec).race_bucket().alias(RACE_BUCKET)), RACE_BUCKET)
     return (lake.table(spec).read_stored().where(partition_filter(RACE_BUCKET, ranges))
             .join(chosen, "race_id", "left_semi").groupBy("race_id", "driver_id")
             .agg(_in_order([F.col(order)], F.col(value)).alias(name)))

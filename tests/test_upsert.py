@@ -74,6 +74,25 @@ def test_untouched_partitions_keep_their_files(spark, table):
     assert after == before
 
 
+def test_races_without_stored_rows_are_added_beside_the_others(spark, table):
+    before = files_of(table.path)
+    upsert_all(table, frame(spark, [(2, 1, 1, 70), (26, 1, 1, 80)]))
+    after = files_of(table.path)
+    assert {p: after.get(p) for p in before} == before
+    assert content(table) == [(1, 1, 1, 100), (1, 1, 2, 101), (2, 1, 1, 70), (25, 1, 1, 90), (26, 1, 1, 80)]
+
+
+def test_folders_do_not_grow_with_the_number_of_races(spark, scratch):
+    laps = spark.range(1, 40_001).selectExpr("id AS race_id", "id AS driver_id", "1 AS lap", "90 AS ms")
+    upsert_all(Lakehouse(spark, scratch).table(SPEC), laps)
+    assert len({os.path.dirname(p) for p in files_of(scratch + "/processed")}) <= 66
+    # opened anew, the table keeps its ranges, so that a correction finds its row
+    table = Lakehouse(spark, scratch).table(SPEC)
+    upsert_all(table, frame(spark, [(39_999, 39_999, 1, 91)]))
+    assert table.read().count() == 40_000
+    assert [r.ms for r in table.read().where("race_id = 39999").collect()] == [91]
+
+
 @pytest.mark.parametrize("rows", [
     [(1, None, 9, 1)],                      # NULL key column
     [(1, 1, 9, 1), (1, 1, 9, 2)],           # repeated key

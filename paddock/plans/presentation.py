@@ -197,17 +197,18 @@ PRESENTATION_STEPS = (
 )
 
 
-def refresh_presentation_layer(lake: Lakehouse, file_date: str) -> list[tuple]:
-    """Refresh all four presentation tables for one loaded delivery.
+def refresh_presentation_layer(lake: Lakehouse, file_date: str,
+                               only: tuple[str, ...] | None = None) -> list[tuple]:
+    """Refresh all four presentation tables, or ``only`` some, for one loaded delivery.
 
     The steps run in order, race_results first, since the standings read it;
     the first failure ends the refresh. Logs per table the rows upserted and the
     table size after.
     """
     lake.create_layers((feeds.PRESENTATION,))
-    stats = {name: _run_step(lake, file_date, name, step) for name, step in PRESENTATION_STEPS}
-    rows = [(file_date, name, stats[name].source_rows, stats[name].table_rows)
-            for name, _ in PRESENTATION_STEPS]
+    stats = {name: _run_step(lake, file_date, name, step) for name, step in PRESENTATION_STEPS
+             if only is None or name in only}
+    rows = [(file_date, name, done.source_rows, done.table_rows) for name, done in stats.items()]
     control.write_log(lake, "refresh_log", file_date, rows)
     return rows
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import DATES, golden_feeds
-from paddock.feeds import DRIVER_STANDINGS_TABLE, FEEDS, LAP_TIMES_TABLE, PRESENTATION_TABLES
+from paddock.feeds import (DRIVER_STANDINGS_TABLE, FEEDS, LAP_TIMES_TABLE, PRESENTATION_TABLES,
+                           RACE_RESULTS_TABLE)
 from paddock.lakehouse import Lakehouse
 from paddock.plans.catch_up import catch_up, catch_up_feed, catch_up_presentation
 from paddock.plans.ingest import LoadError
+from paddock.plans.presentation import driver_standings_of
 from paddock.plans.restate import as_of, standing_at
 from paddock.sources.feeds import FrameFeeds
 
@@ -63,3 +65,14 @@ def test_the_presentation_layer_needs_no_laps(spark, tmp_path):
     same(PRESENTATION_TABLES)
     catch_up(early, source)
     same([*PRESENTATION_TABLES, *(feed.table for feed in FEEDS.values())])
+
+
+def test_a_presentation_table_waits_for_no_other(spark, tmp_path):
+    source = golden_feeds(spark)
+    first = FrameFeeds({f: df.where(F.col("file_date") == DATES[0]) for f, df in source.frames.items()})
+    lake = Lakehouse(spark, str(tmp_path), database_prefix="standings_only_")
+    catch_up_presentation(lake, first, table="driver_standings")
+    made = [spec for spec in PRESENTATION_TABLES if lake.table(spec).exists()]
+    assert made == [RACE_RESULTS_TABLE, DRIVER_STANDINGS_TABLE]
+    results, standings = (lake.table(spec).read() for spec in made)
+    assert rows(standings) == rows(driver_standings_of(results)) != []

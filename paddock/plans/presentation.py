@@ -38,24 +38,24 @@ class RefreshError(RuntimeError):
 
 
 def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
-                  drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+                  drivers: DataFrame, constructors: DataFrame, *same: str) -> DataFrame:
     """Results joined to race, circuit, driver and team; a row missing any
     match is dropped (inner joins). Returns race_results columns without the
-    refresh stamp.
+    refresh stamp. With ``same`` columns, such as the delivery, both sides must agree in them.
 
     No join is forced to broadcast: the planner broadcasts a dimension only
     when its measured size is under the broadcast threshold (adaptive
     execution re-checks with runtime sizes), and sort-merges otherwise.
     """
     r = races.select("race_id", "race_year", "race_name", F.col("date").alias("race_date"),
-                     "circuit_id")
-    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
+                     "circuit_id", *same)
+    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *same)
     d = drivers.select("driver_id", F.col("name").alias("driver_name"),
                        F.col("number").alias("driver_number"),
-                       F.col("nationality").alias("driver_nationality"))
-    t = constructors.select("constructor_id", F.col("name").alias("team"))
-    joined = (results.join(r, "race_id").join(c, "circuit_id").join(d, "driver_id")
-              .join(t, "constructor_id"))
+                       F.col("nationality").alias("driver_nationality"), *same)
+    t = constructors.select("constructor_id", F.col("name").alias("team"), *same)
+    joined = (results.join(r, ["race_id", *same]).join(c, ["circuit_id", *same])
+              .join(d, ["driver_id", *same]).join(t, ["constructor_id", *same]))
     return joined.select(
         "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
         "driver_name", "driver_number", "driver_nationality", "team", "grid", "fastest_lap",
@@ -70,46 +70,49 @@ def race_results_source(lake: Lakehouse, file_date: str, at: Column | None = Non
     return wide.withColumn("created_date", at if at is not None else F.current_timestamp())
 
 
-def season_standings(rows: DataFrame, group: list[str]) -> DataFrame:
+def season_standings(rows: DataFrame, group: list[str], *each: str) -> DataFrame:
     """Points, wins and rank per season and group.
 
     Rows with a NULL group column are skipped; total_points is NULL when all
     points are NULL. rank: 1 + groups of the season with more points, or
     equal points and more wins; a NULL total ranks below every number.
-    The rank window sees one row per group, after aggregation.
+    The rank window sees one row per group, after aggregation. Standings after several
+    deliveries are told apart by ``each``.
     """
     present = rows
     for g in group:
         present = present.where(F.col(g).isNotNull())
-    agg = present.groupBy("race_year", *group).agg(
+    agg = present.groupBy("race_year", *each, *group).agg(
         F.sum("points").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"))
-    order = Window.partitionBy("race_year").orderBy(
+    order = Window.partitionBy("race_year", *each).orderBy(
         F.col("total_points").desc_nulls_last(), F.col("wins").desc())
     return agg.withColumn("rank", F.rank().over(order))
 
 
-def driver_standings_of(rows: DataFrame) -> DataFrame:
-    return season_standings(rows, ["driver_name", "driver_nationality"]).select(
-        *DRIVER_STANDINGS_TABLE.columns)
+def driver_standings_of(rows: DataFrame, *each: str) -> DataFrame:
+    return season_standings(rows, ["driver_name", "driver_nationality"], *each).select(
+        *DRIVER_STANDINGS_TABLE.columns, *each)
 
 
-def constructor_standings_of(rows: DataFrame) -> DataFrame:
-    return season_standings(rows, ["team"]).select(*CONSTRUCTOR_STANDINGS_TABLE.columns)
+def constructor_standings_of(rows: DataFrame, *each: str) -> DataFrame:
+    return season_standings(rows, ["team"], *each).select(*CONSTRUCTOR_STANDINGS_TABLE.columns, *each)
 
 
 def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
-                races: DataFrame) -> DataFrame:
-    """Top-ten finishes scored ``11 - position``, with team, driver and season."""
+                races: DataFrame, *same: str) -> DataFrame:
+    """Top-ten finishes scored ``11 - position``, with team, driver and season. ``same``
+    columns, such as the delivery, must agree on both sides and are kept."""
     top = results.where(F.col("position").between(1, 10))
-    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
-    t = constructors.select("constructor_id", F.col("name").alias("team_name"))
-    r = races.select("race_id", "race_year")
-    joined = top.join(d, "driver_id").join(t, "constructor_id").join(r, "race_id")
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"), *same)
+    t = constructors.select("constructor_id", F.col("name").alias("team_name"), *same)
+    r = races.select("race_id", "race_year", *same)
+    joined = (top.join(d, ["driver_id", *same]).join(t, ["constructor_id", *same])
+              .join(r, ["race_id", *same]))
     return joined.select(
         "race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
         F.col("points").cast("double").alias("points"),
-        position_score(F.col("position")).alias("calculated_points"))
+        position_score(F.col("position")).alias("calculated_points"), *same)
 
 
 def calculated_source(lake: Lakehouse, file_date: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.feeds import DRIVER_STANDINGS_TABLE, RACE_RESULTS_TABLE
 from paddock.lakehouse import Lakehouse
-from paddock.plans import laps, presentation, reports, seasons
+from paddock.plans import audits, laps, presentation, reports, seasons
 from paddock.plans.ingest import load_delivery, processed
 from paddock.plans.presentation import refresh_presentation_layer
 
@@ -66,3 +66,13 @@ def test_no_python_evaluation(lake):
     for df in frames:
         plan = plan_of(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_a_feed_is_shuffled_once_to_be_profiled(spark):
+    rows = [(1, 7, 3, "a"), (1, 7, 3, "a"), (1, 7, 3, "b"), (1, None, 1, "a"), (2, 7, 1, "a")]
+    stops = spark.createDataFrame([(*row, "d1") for row in rows],
+                                  "raceId long, driverId long, stop int, time string, file_date string")
+    profile = audits.delivery_profile("pit_stops", stops)
+    plan = plan_of(profile)
+    assert plan.count("Exchange hashpartitioning") == 2  # rows by key, then sums by delivery
+    assert [tuple(row) for row in profile.collect()] == [("d1", "pit_stops", 5, 1, 1, 1)]

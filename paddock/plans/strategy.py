@@ -52,17 +52,19 @@ def clean_race_pace(lap_times: DataFrame, pit_stops: DataFrame, slow_factor: flo
         F.count(F.lit(1)).alias("laps"), F.avg("lap").alias("lap"), F.avg("age").alias("age"),
         F.avg("ms").alias("ms"), spread("lap", "lap").alias("ll"), spread("age", "age").alias("aa"),
         spread("lap", "age").alias("la"), spread("lap", "ms").alias("lm"), spread("age", "ms").alias("am"))
-    sums = drivers.groupBy("race_id").agg(*(F.sum(c).alias(c) for c in ("ll", "aa", "la", "lm", "am")))
+    # a window, not a join with the races' sums: laps are gone through once and no races are broadcast
+    race = Window.partitionBy("race_id")
+    sums = drivers.select(*CAR, "laps", "lap", "age", "ms",
+                          *(F.sum(c).over(race).alias(c) for c in ("ll", "aa", "la", "lm", "am")))
     det = F.col("ll") * F.col("aa") - F.col("la") * F.col("la")
     fits = (sums.withColumn("det", det)
             # lap numbers are whole, so a solvable race is far above rounding errors
             .where(F.col("det") > 1e-10 * F.col("ll") * F.col("aa"))
-            .select("race_id",
+            .select(*CAR, "laps", "lap", "age", "ms",
                     ((F.col("aa") * F.col("lm") - F.col("la") * F.col("am")) / F.col("det")).alias("distance_ms"),
                     ((F.col("ll") * F.col("am") - F.col("la") * F.col("lm")) / F.col("det")).alias("wear_ms")))
     pace = F.col("ms") - F.col("distance_ms") * F.col("lap") - F.col("wear_ms") * F.col("age")
-    return drivers.join(fits, "race_id").select(
-        *CAR, "laps", pace.alias("pace_ms"), "distance_ms", "wear_ms")
+    return fits.select(*CAR, "laps", pace.alias("pace_ms"), "distance_ms", "wear_ms")
 
 
 def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> DataFrame:

@@ -80,3 +80,9 @@ def test_undercuts_match_brute_force(spark):
             gain = None if None in times[0] + times[1] else sum(times[1]) - sum(times[0])
             want.add((race, a, b, lap, m, ends[0] < ends[1], gain))
     assert got == want and any(w[5] for w in want) and any(w[6] is None for w in want)
+
+
+def test_pace_goes_through_laps_once_and_joins_no_races(spark):
+    laps, stops = frames(spark, *race_rows(1, races=2))
+    plan = strategy.clean_race_pace(laps, stops)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # the medians

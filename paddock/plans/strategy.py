@@ -74,6 +74,9 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
     Both are compared at the end of the lap after the rival's stop; attempts where either
     stops again by then, or has no position there, are left out. ``gain_ms`` is NULL
     where a lap time in between is missing.
+
+    Only laps shortly before or after a stop can be part of an attempt, so the others are
+    left out before cars are joined.
     """
     rows = _laps_and_stops(lap_times, pit_stops)
     # the stop after each lap, with the one after that: read from the last lap backwards
@@ -82,17 +85,18 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
         *CAR, "lap", F.struct("stop_lap", following.alias("then")).alias("stop"))
     laps = rows.where(F.col("stop_lap").isNull()).drop("stop_lap")
     backwards = _until_now(F.col("lap").desc(), F.col("stop").isNotNull())
-    to_date = _until_now("lap")
+    to_date = _until_now("lap", F.col("stop").isNotNull())
     laps = (laps.unionByName(stops, allowMissingColumns=True)
             .withColumn("next", F.last("stop", ignorenulls=True).over(backwards))
-            .where(F.col("stop").isNull())
-            .select(*CAR, "lap", "position", "next",
+            .select(*CAR, "lap", "position", "next", "stop",
+                    F.max("stop.stop_lap").over(to_date).alias("last_stop"),
                     F.sum("milliseconds").over(to_date).alias("elapsed"),
                     F.count("milliseconds").over(to_date).alias("timed"))
-            .where(F.col("position").isNotNull()))
+            .where(F.col("stop").isNull() & F.col("position").isNotNull()).drop("stop"))
 
     tries = laps.where(F.col("next.stop_lap") == F.col("lap") + 1).alias("a")
-    pairs = (tries.join(laps.alias("b"), (F.col("a.race_id") == F.col("b.race_id"))
+    rivals = laps.where(F.col("next.stop_lap").between(F.col("lap") + 2, F.col("lap") + 1 + window))
+    pairs = (tries.join(rivals.alias("b"), (F.col("a.race_id") == F.col("b.race_id"))
                         & (F.col("a.lap") == F.col("b.lap"))
                         & (F.col("a.position") - 1 == F.col("b.position")))
              .select(F.col("a.race_id").alias("race_id"), F.col("a.driver_id").alias("driver_id"),
@@ -101,13 +105,11 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
                      F.col("a.next.then").alias("again"), F.col("b.next.then").alias("rival_again"),
                      *(F.col(f"{car}.{c}").alias(f"{car}_{c}") for car in "ab" for c in ("elapsed", "timed")))
              .withColumn("end", F.col("rival_stop_lap") + 1)
-             .where((F.col("rival_stop_lap") > F.col("stop_lap"))
-                    & (F.col("rival_stop_lap") <= F.col("stop_lap") + window)
-                    & (F.col("again").isNull() | (F.col("again") > F.col("end")))
+             .where((F.col("again").isNull() | (F.col("again") > F.col("end")))
                     & (F.col("rival_again").isNull() | (F.col("rival_again") > F.col("end")))))
 
-    def at_end(driver: str, name: str) -> DataFrame:
-        return laps.select("race_id", F.col("driver_id").alias(driver), F.col("lap").alias("end"),
+    def at_end(driver: str, name: str, since_stop: int) -> DataFrame:
+        return laps.where(F.col("last_stop") >= F.col("lap") - since_stop).select("race_id", F.col("driver_id").alias(driver), F.col("lap").alias("end"),
                            *(F.col(c).alias(f"{name}_{c}") for c in ("position", "elapsed", "timed")))
 
     def took(car: str) -> Column:
@@ -115,8 +117,8 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
         # no timed lap before the stop: the sum so far is NULL and counts as 0
         return F.when(complete, F.col(f"{car}_end_elapsed") - F.coalesce(f"{car}_elapsed", F.lit(0)))
 
-    return (pairs.join(at_end("driver_id", "a_end"), ["race_id", "driver_id", "end"])
-            .join(at_end("rival_id", "b_end"), ["race_id", "rival_id", "end"])
+    return (pairs.join(at_end("driver_id", "a_end", window + 1), ["race_id", "driver_id", "end"])
+            .join(at_end("rival_id", "b_end", 1), ["race_id", "rival_id", "end"])
             .select("race_id", "driver_id", "rival_id", "stop_lap", "rival_stop_lap",
                     (F.col("a_end_position") < F.col("b_end_position")).alias("worked"),
                     (took("b") - took("a")).alias("gain_ms")))

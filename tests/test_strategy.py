@@ -86,3 +86,12 @@ def test_pace_goes_through_laps_once_and_joins_no_races(spark):
     laps, stops = frames(spark, *race_rows(1, races=2))
     plan = strategy.clean_race_pace(laps, stops)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1  # the medians
+
+
+def test_only_laps_near_stops_are_joined_for_undercuts(spark):
+    """Cars that never stop can't be part of an attempt: their laps reach no join."""
+    laps, _ = race_rows(3)
+    found = strategy.undercuts(*frames(spark, laps, [(1, 2, 10)]))
+    assert found.collect() == []
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "last_stop" in plan and plan.count("Filter") >= 4
